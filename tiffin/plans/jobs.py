@@ -10,8 +10,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiffin.operators import calories, nutrition
+from tiffin.operators import (
+    admission,
+    allergens,
+    calories,
+    confirmations,
+    dispatch,
+    ingest,
+    integrity,
+    inventory,
+    mutations,
+    nutrition,
+    reports,
+    requests,
+)
+from tiffin.session import scratch_dir
+from tiffin.sources import sinks
 from tiffin.sources.tables import Tables, typed_load_summary
 
 # The report day of the bundled snapshot: the history ends the evening before.
@@ -71,3 +87,375 @@ def calorie_cap_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_kcal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calories.approx_daily_kcal_quantiles(_daily(_db(spark, tables_dir)))
+
+
+def _publish(spark: SparkSession, job: str, frames: dict[str, DataFrame], main: str,
+             partition_by: dict[str, list[str]] | None = None) -> DataFrame:
+    """Write `frames` as one run of `job` and return table `main` read back from it."""
+    run = scratch_dir(spark, job)
+    sinks.publish(spark, run, frames, partition_by)
+    return sinks.read_published(spark, run, main)
+
+
+def _requests(db: Tables) -> DataFrame:
+    return requests.distinct_requests(db.order_requests)
+
+
+def _valid_requests(db: Tables) -> DataFrame:
+    """Distinct requests with a known slot and a known menu, with slot_norm and delivery_date."""
+    r = requests.with_delivery_date(_requests(db)).where(F.col("slot_norm").isNotNull())
+    return r.join(db.menus.select("menu_id", "price").distinct(), "menu_id", "left_semi")
+
+
+def refresh_targets(spark: SparkSession, tables_dir: str, nutritionist_id: int = 1) -> DataFrame:
+    db = _db(spark, tables_dir)
+    nxt = nutrition.refresh_targets(db.customers, db.targets, nutritionist_id)
+    rejects = nutrition.body_data_rejects(db.customers)
+    return _publish(spark, "refresh_targets", {"targets": nxt, "body_data_missing": rejects}, "targets")
+
+
+# --- allergens ------------------------------------------------------------------------
+
+def allergen_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return allergens.allergen_conflicts(db.allergies, db.menus)
+
+
+def allergen_exposure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return allergens.allergen_exposure_audit(db.meal_orders, db.allergies, db.menus)
+
+
+def menu_conflict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return allergens.menu_conflict_counts(db.allergies, db.menus)
+
+
+def safe_menu_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return allergens.safe_menu_counts(db.customers, db.allergies, db.menus)
+
+
+def duplicate_allergies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return allergens.duplicate_allergies(_db(spark, tables_dir).allergies)
+
+
+def ingredient_text_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return allergens.ingredient_text_gaps(db.recipes, db.menus, db.ingredient_stock)
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.customer_profile(db.customers, db.targets, db.allergies)
+
+
+# --- single-request checks ------------------------------------------------------------
+
+def delivery_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.delivery_dates(_requests(_db(spark, tables_dir)))
+
+
+def price_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return requests.price_orders(_requests(db), db.menus)
+
+
+def check_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return requests.check_eligibility(_requests(db), db.customers, db.targets)
+
+
+def check_allergens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return requests.check_allergens(_requests(db), db.allergies, db.menus)
+
+
+def check_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return requests.check_stock(_requests(db), db.recipes, db.ingredient_stock)
+
+
+def check_calorie_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return requests.check_calorie_cap(_requests(db), db.menus, db.targets, _daily(db))
+
+
+def precheck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return requests.precheck_orders(_requests(db), db.customers, db.targets, db.allergies, db.menus,
+                                    db.recipes, db.ingredient_stock, _daily(db))
+
+
+# --- couriers -------------------------------------------------------------------------
+
+def _free(db: Tables) -> DataFrame:
+    dates = requests.with_delivery_date(_requests(db)).where(F.col("slot_norm").isNotNull()) \
+        .select("delivery_date").distinct()
+    busy = dispatch.busy_couriers(db.schedules, db.deliveries)
+    return dispatch.free_couriers(dates, db.couriers, busy)
+
+
+def free_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _free(_db(spark, tables_dir))
+
+
+def dispatch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    valid = _valid_requests(db)
+    out = dispatch.dispatch_orders(valid, _free(db))
+    run = scratch_dir(spark, "dispatch_orders")
+    sinks.write_table(out, f"{run}/outcomes")
+    out = spark.read.parquet(f"{run}/outcomes")
+    sent = out.where(F.col("reason").isNull()).join(valid.select("request_id", "requested_at", "customer_id",
+                                                                 "menu_id"), "request_id")
+    sent = mutations.append_rows(sent, db.schedules, "schedule_id", ["requested_at", "request_id"], 8)
+    sent = mutations.append_rows(sent, db.deliveries, "delivery_id", ["requested_at", "request_id"], 8)
+    new_sched = sent.select("schedule_id", F.lit(None).cast("long").alias("order_id"), "customer_id", "menu_id",
+                            F.lit(None).cast("long").alias("courier_id"), "delivery_date",
+                            F.lit(None).cast("string").alias("dispatch_status"))
+    new_deliv = sent.select("delivery_id", "schedule_id", "courier_id", F.lit("in_transit").alias("delivery_status"),
+                            F.lit(None).cast("string").alias("order_status"))
+    sinks.publish(spark, run, {"schedules": db.schedules.unionByName(new_sched),
+                               "deliveries": db.deliveries.unionByName(new_deliv)})
+    return out
+
+
+def courier_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return dispatch.courier_daily_load(db.deliveries, db.schedules)
+
+
+def double_booked_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return dispatch.double_booked_couriers(db.deliveries, db.schedules)
+
+
+def open_delivery_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return dispatch.open_delivery_backlog(db.deliveries, db.schedules, db.couriers, as_of)
+
+
+def courier_route_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return dispatch.courier_route_sheet(db.deliveries, db.schedules, db.meal_orders, db.customers, db.menus,
+                                        db.couriers)
+
+
+def delivery_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return dispatch.delivery_fanout_audit(db.meal_orders, db.schedules, db.deliveries)
+
+
+# --- stock ----------------------------------------------------------------------------
+
+# Start of the order batch whose recipe usage the stock job deducts.
+DEDUCT_SINCE = dt.datetime(2025, 11, 30, 0, 0, 0)
+
+
+def deduct_stock(spark: SparkSession, tables_dir: str, since: dt.datetime = DEDUCT_SINCE) -> DataFrame:
+    db = _db(spark, tables_dir)
+    batch = db.meal_orders.where(F.col("ordered_at") >= F.lit(since).cast("timestamp_ntz"))
+    nxt = inventory.deduct_stock(db.ingredient_stock, db.recipes, batch)
+    return _publish(spark, "deduct_stock", {"ingredient_stock": nxt}, "ingredient_stock")
+
+
+def normalize_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.normalize_stock(_db(spark, tables_dir).ingredient_stock)
+
+
+def ingredient_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    pending = _valid_requests(db).where(F.col("portions").isNotNull())
+    return inventory.ingredient_demand(pending, db.recipes, db.ingredient_stock)
+
+
+def kitchen_prep_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return inventory.kitchen_prep_list(db.schedules, db.meal_orders, db.recipes, db.ingredient_stock)
+
+
+# --- reports --------------------------------------------------------------------------
+
+def receipt_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.receipt_status(db.customers, db.meal_orders, db.schedules, db.deliveries)
+
+
+def customer_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    lines, refused = reports.customer_receipts(db.customers, db.menus, db.meal_orders, db.schedules, db.deliveries)
+    return _publish(spark, "customer_receipts", {"receipt_lines": lines, "refused": refused}, "receipt_lines")
+
+
+def premium_menu_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    rows, no_orders = reports.premium_menu_orders(db.menus, db.meal_orders)
+    return _publish(spark, "premium_menu_orders", {"orders": rows, "rejects": no_orders}, "orders")
+
+
+def menu_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.menu_popularity(db.menus, db.meal_orders)
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_revenue(_db(spark, tables_dir).meal_orders)
+
+
+def customer_order_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_order_activity(_db(spark, tables_dir).meal_orders)
+
+
+def price_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.price_drift_audit(db.meal_orders, db.menus)
+
+
+def top_menus_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_menus_per_customer(_db(spark, tables_dir).meal_orders)
+
+
+def lapsed_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.lapsed_subscribers(db.customers, db.meal_orders)
+
+
+def subscription_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.subscription_overview(db.customers, db.targets, db.allergies, db.meal_orders)
+
+
+def recommend_menus(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    db = _db(spark, tables_dir)
+    rows, no_target = reports.recommend_menus(db.customers, db.targets, db.allergies, db.menus, _daily(db), as_of)
+    return _publish(spark, "recommend_menus", {"recommendations": rows, "no_target": no_target}, "recommendations")
+
+
+def recommendation_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return reports.recommendation_counts(db.customers, db.targets, db.allergies, db.menus, _daily(db), as_of)
+
+
+def approx_menu_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_menu_reach(_db(spark, tables_dir).meal_orders)
+
+
+def approx_daily_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_daily_active_customers(_db(spark, tables_dir).order_requests)
+
+
+def approx_top_menus_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_top_menus_per_month(_db(spark, tables_dir).meal_orders)
+
+
+# --- admission ------------------------------------------------------------------------
+
+def _admit(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    db = _db(spark, tables_dir)
+    res = admission.place_orders(spark, db, db.order_requests)
+    run = scratch_dir(spark, "place_orders")
+    sinks.publish(spark, run, {"outcomes": res.outcomes, "meal_orders": res.meal_orders,
+                               "schedules": res.schedules, "deliveries": res.deliveries,
+                               "ingredient_stock": res.stock}, {"schedules": ["delivery_date"]})
+    return run, sinks.read_published(spark, run, "outcomes")
+
+
+def place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _admit(spark, tables_dir)[1]
+
+
+def stock_after_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run, _ = _admit(spark, tables_dir)
+    return sinks.read_published(spark, run, "ingredient_stock").select("stock_id", "quantity", "loose_grams")
+
+
+def order_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, outcomes = _admit(spark, tables_dir)
+    return admission.order_outcome_summary(outcomes, _db(spark, tables_dir).order_requests)
+
+
+def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    res = admission.import_orders(spark, db, db.order_requests)
+    out = res.outcomes.select("request_id", "reason", "total_price", "order_id")
+    return _publish(spark, "import_orders", {"outcomes": out, "meal_orders": res.meal_orders,
+                                              "ingredient_stock": res.stock}, "outcomes")
+
+
+# --- confirmations --------------------------------------------------------------------
+
+def _confirm(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    db = _db(spark, tables_dir)
+    outcomes, nxt = confirmations.confirm_deliveries(db.confirm_requests, db.schedules, db.deliveries)
+    run = scratch_dir(spark, "confirm_deliveries")
+    sinks.publish(spark, run, {"outcomes": outcomes, "deliveries": nxt})
+    return run, sinks.read_published(spark, run, "outcomes")
+
+
+def confirm_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _confirm(spark, tables_dir)[1]
+
+
+def deliveries_after_confirmation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run, _ = _confirm(spark, tables_dir)
+    return sinks.read_published(spark, run, "deliveries")
+
+
+# --- integrity ------------------------------------------------------------------------
+
+def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_columns(_db(spark, tables_dir))
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_primary_keys(_db(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_db(spark, tables_dir))
+
+
+def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    run = scratch_dir(spark, "integrity_audit")
+    sinks.publish(spark, run, {"columns": integrity.check_columns(db), "keys": integrity.check_primary_keys(db),
+                               "references": integrity.check_foreign_keys(db)})
+    summary = integrity.integrity_summary(*(sinks.read_published(spark, run, n)
+                                            for n in ["columns", "keys", "references"]))
+    return summary
+
+
+# --- ingest and table changes ---------------------------------------------------------
+
+def validate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean, quarantine = ingest.validate_customers(_db(spark, tables_dir).customers)
+    return _publish(spark, "validate_customers", {"customers": clean, "quarantine": quarantine}, "customers")
+
+
+def validate_order_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean, quarantine = ingest.validate_order_requests(_db(spark, tables_dir).order_requests)
+    return _publish(spark, "validate_order_requests", {"order_requests": clean, "quarantine": quarantine},
+                    "order_requests")
+
+
+def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    rows = (_valid_requests(db).where(F.col("portions").isNotNull())
+            .join(db.menus.select("menu_id", "price"), "menu_id", "inner")
+            .withColumn("total_price", F.col("price").cast("long") * F.col("portions").cast("long")))
+    rows = mutations.append_rows(rows, db.meal_orders, "order_id", ["requested_at", "request_id"], 8)
+    new_orders = rows.select("order_id", "customer_id", "menu_id", F.col("slot_norm").alias("slot"), "portions",
+                             F.col("requested_at").alias("ordered_at"),
+                             F.col("total_price").cast("int").alias("total_price"))
+    out = rows.select("request_id", "order_id", F.col("requested_at").alias("ordered_at"),
+                      F.col("slot_norm").alias("slot"), "total_price")
+    return _publish(spark, "append_orders", {"appended": out,
+                                              "meal_orders": db.meal_orders.unionByName(new_orders)}, "appended")
+
+
+def replace_schedules(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    db = _db(spark, tables_dir)
+    path = target or f"{scratch_dir(spark, 'replace_schedules')}/schedules"
+    stored = sinks.replace_table(spark, db.schedules, path, ["delivery_date"])
+    return stored.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("rows"))
