@@ -28,13 +28,27 @@ def bounded_chunks(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS)
     return [F.broadcast(df.where(part == i)) for i in range(n)]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the session's shared checkpoint folder and cut its lineage.
+
+    Columns are re-aliased so frames derived from one another can be joined again.
+    """
+    from tiffin.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    cp = df.checkpoint(eager=True)
+    return cp.select(*[F.col(c).alias(c) for c in cp.columns])
+
+
 def ordered_buckets(df: DataFrame, order_cols: list[str], buckets: int, name: str = "bucket") -> DataFrame:
     """Tag rows with `name`: consecutive, roughly equal ranges of the total order.
 
     Range partitioning samples the order keys, so one bucket never holds much more than
     its share of rows even when many rows share a date, a customer or an ingredient.
+    The sample is not repeatable, so the tagged rows are materialised once; every later
+    use, and any recomputation after a lost executor, sees the same buckets.
     """
-    return df.repartitionByRange(buckets, *order_cols).withColumn(name, F.spark_partition_id())
+    return materialize(df.repartitionByRange(buckets, *order_cols).withColumn(name, F.spark_partition_id()))
 
 
 def exclusive_running_sum(df: DataFrame, keys: list[str], bucket: str, order_cols: list[str],

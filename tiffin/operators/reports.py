@@ -34,7 +34,7 @@ def receipt_status(customers: DataFrame, meal_orders: DataFrame, schedules: Data
               .when(rules.is_status("status", "browsing"), F.lit("NOT_SUBSCRIBED"))
               .when(n == 0, F.lit("NO_COMPLETED_ORDERS")))
     j = j.withColumn("reason", reason)
-    hide = F.col("reason").isin("UNKNOWN_CUSTOMER", "NOT_SUBSCRIBED")
+    hide = F.coalesce(F.col("reason").isin("UNKNOWN_CUSTOMER", "NOT_SUBSCRIBED"), F.lit(False))
     return j.select("customer_id", F.when(~hide, n).alias("completed_orders"), "reason")
 
 
