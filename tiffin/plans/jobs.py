@@ -459,3 +459,35 @@ def replace_schedules(spark: SparkSession, tables_dir: str, target: str | None =
     path = target or f"{scratch_dir(spark, 'replace_schedules')}/schedules"
     stored = sinks.replace_table(spark, db.schedules, path, ["delivery_date"])
     return stored.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def delete_customers(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    """Delete the customers listed in `keys` (customer_id) with cascade and restrict actions."""
+    db = _db(spark, tables_dir)
+    outcome, nxt = mutations.delete_customers(db, keys)
+    return _publish(spark, "delete_customers", {"outcome": outcome, **nxt}, "outcome")
+
+
+def delete_orders(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    """Delete the orders listed in `keys` (order_id), detaching their schedules."""
+    db = _db(spark, tables_dir)
+    outcome, nxt = mutations.delete_orders(db, keys)
+    return _publish(spark, "delete_orders", {"outcome": outcome, **nxt}, "outcome")
+
+
+def set_subscription(spark: SparkSession, tables_dir: str, keys: DataFrame, status: str) -> DataFrame:
+    """Give the customers listed in `keys` the subscription `status`; returns the next customers table."""
+    nxt = mutations.set_subscription(_db(spark, tables_dir).customers, keys, status)
+    return _publish(spark, "set_subscription", {"customers": nxt}, "customers")
+
+
+def rekey_menus(spark: SparkSession, tables_dir: str, mapping: DataFrame) -> DataFrame:
+    """Change menu ids by `mapping` (old_id, new_id) in menus and every table referring to them."""
+    nxt = mutations.rekey(_db(spark, tables_dir), "menus", mapping)
+    return _publish(spark, "rekey_menus", nxt, "menus")
+
+
+def upsert_targets(spark: SparkSession, tables_dir: str, updates: DataFrame, order_col: str) -> DataFrame:
+    """Merge target `updates` into targets; per customer the update latest in `order_col` wins."""
+    nxt = nutrition.upsert_targets(_db(spark, tables_dir).targets, updates, order_col)
+    return _publish(spark, "upsert_targets", {"targets": nxt}, "targets")
