@@ -491,3 +491,27 @@ def upsert_targets(spark: SparkSession, tables_dir: str, updates: DataFrame, ord
     """Merge target `updates` into targets; per customer the update latest in `order_col` wins."""
     nxt = nutrition.upsert_targets(_db(spark, tables_dir).targets, updates, order_col)
     return _publish(spark, "upsert_targets", {"targets": nxt}, "targets")
+
+
+# --- streams --------------------------------------------------------------------------
+
+def stream_order_intake(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Order admission over order_requests read as a stream; resumable from `work_dir`."""
+    from tiffin.streaming import intake
+
+    return intake.stream_order_intake(spark, tables_dir, work_dir or scratch_dir(spark, "stream_order_intake"))
+
+
+def stream_confirmations(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Delivery confirmations read as a stream; resumable from `work_dir`."""
+    from tiffin.streaming import intake
+
+    return intake.stream_confirmations(spark, tables_dir, work_dir or scratch_dir(spark, "stream_confirmations"))
+
+
+def stream_request_validation(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Validation of order_requests read as a stream, dropping replays across batches."""
+    from tiffin.streaming import intake
+
+    return intake.stream_request_validation(spark, tables_dir,
+                                            work_dir or scratch_dir(spark, "stream_request_validation"))
