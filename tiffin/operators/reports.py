@@ -188,18 +188,35 @@ def recommendation_counts(customers: DataFrame, targets: DataFrame, allergies: D
         "customer_id", "remaining_kcal", F.coalesce("_m", F.lit(0).cast("long")).alias("menus"))
 
 
+def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rows_name: str, out: str,
+                    rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+    """Per group: exact row count and an estimate of distinct `value`.
+
+    Large groups use a HyperLogLog++ sketch (relative sd `rsd`), merged across partitions.
+    A sketch's error on a handful of values can exceed a few percent, so groups with at
+    most `exact_below` rows are counted exactly; that extra pass reads at most
+    `exact_below` rows per small group.
+    """
+    sketch = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(rows_name),
+                                   F.approx_count_distinct(value, rsd).alias("_hll"))
+    names = [c for c in sketch.columns if c not in (rows_name, "_hll")]
+    small = sketch.where(F.col(rows_name) <= exact_below).select(*names)
+    keyed = df.select(*names, value)
+    exact = (keyed.join(small, names, "left_semi").groupBy(*names, value).agg(F.lit(1).alias("_one"))
+             .groupBy(*names).agg(F.count(F.lit(1)).alias("_exact")))
+    return (sketch.join(exact, names, "left")
+            .select(*names, rows_name, F.coalesce("_exact", "_hll").cast("double").alias(out)))
+
+
 def approx_menu_reach(meal_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per dish: exact orders and approximate distinct customers (HyperLogLog++, relative sd `rsd`)."""
-    return meal_orders.groupBy("menu_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    """Per dish: exact orders and approximate distinct customers."""
+    return approx_distinct(meal_orders, ["menu_id"], "customer_id", "orders", "approx_customers", rsd)
 
 
 def approx_daily_active_customers(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per requested day: exact distinct requests and approximate distinct customers."""
-    return requests.groupBy(F.to_date("requested_at").alias("request_date")).agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+    r = requests.dropDuplicates(["request_id"]).withColumn("request_date", F.to_date("requested_at"))
+    return approx_distinct(r, ["request_date"], "customer_id", "requests", "approx_customers", rsd)
 
 
 def approx_top_menus_per_month(meal_orders: DataFrame, k: int = 10) -> DataFrame:
