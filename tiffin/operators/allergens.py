@@ -23,6 +23,9 @@ from tiffin.functions.sizing import bounded_chunks
 def name_menu_matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
     """name_l, menu_id for every distinct lower-cased allergy name and the dishes it hits."""
     names = allergies.select(F.lower("allergy_name").alias("name_l")).where(F.col("name_l").isNotNull()).distinct()
+    # Spread the names over every core: the substring test is the costly part, and
+    # adaptive execution would otherwise fold a small distinct result into one task.
+    names = names.repartition(allergies.sparkSession.sparkContext.defaultParallelism, "name_l")
     dishes = menus.select("menu_id", F.lower("allergen_category").alias("cat_l"),
                           F.lower("ingredients").alias("ing_l"))
     hit = ((F.col("cat_l").isNotNull() & F.col("name_l").contains(F.col("cat_l")))

@@ -28,7 +28,7 @@ from tiffin.operators import (
 )
 from tiffin.session import scratch_dir
 from tiffin.sources import sinks
-from tiffin.sources.tables import Tables, typed_load_summary
+from tiffin.sources.tables import Tables, table_path, typed_load_summary
 
 # The report day of the bundled snapshot: the history ends the evening before.
 REPORT_DATE = dt.date(2025, 12, 1)
@@ -351,10 +351,29 @@ def approx_top_menus_per_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- admission ------------------------------------------------------------------------
 
+def _admission_run_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Run folder of admission over these exact input files with this library version."""
+    from tiffin import __version__
+    from tiffin.schema import TABLES
+    from tiffin.session import checkpoint_root
+
+    paths = [table_path(tables_dir, n) for n in TABLES if n != "confirm_requests"]
+    fp = sinks.input_fingerprint(spark, paths, salt=f"place_orders/{__version__}")
+    return f"{checkpoint_root(spark).rstrip('/')}/place_orders-{fp}"
+
+
 def _admit(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Serial admission of the order feed, published once per input version.
+
+    The outcomes, the next order, schedule and delivery tables and the next stock form one
+    run. A later job over byte-identical inputs reads that published run instead of
+    admitting the feed again.
+    """
+    run = _admission_run_dir(spark, tables_dir)
+    if sinks.is_published(spark, run):
+        return run, sinks.read_published(spark, run, "outcomes")
     db = _db(spark, tables_dir)
     res = admission.place_orders(spark, db, db.order_requests)
-    run = scratch_dir(spark, "place_orders")
     sinks.publish(spark, run, {"outcomes": res.outcomes, "meal_orders": res.meal_orders,
                                "schedules": res.schedules, "deliveries": res.deliveries,
                                "ingredient_stock": res.stock}, {"schedules": ["delivery_date"]})
