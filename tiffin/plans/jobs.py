@@ -97,6 +97,11 @@ def _publish(spark: SparkSession, job: str, frames: dict[str, DataFrame], main:
     return sinks.read_published(spark, run, main)
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Number of ordered buckets for running counts: one per shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _requests(db: Tables) -> DataFrame:
     return requests.distinct_requests(db.order_requests)
 
@@ -209,8 +214,9 @@ def dispatch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.parquet(f"{run}/outcomes")
     sent = out.where(F.col("reason").isNull()).join(valid.select("request_id", "requested_at", "customer_id",
                                                                  "menu_id"), "request_id")
-    sent = mutations.append_rows(sent, db.schedules, "schedule_id", ["requested_at", "request_id"], 8)
-    sent = mutations.append_rows(sent, db.deliveries, "delivery_id", ["requested_at", "request_id"], 8)
+    n = _buckets(spark)
+    sent = mutations.append_rows(sent, db.schedules, "schedule_id", ["requested_at", "request_id"], n)
+    sent = mutations.append_rows(sent, db.deliveries, "delivery_id", ["requested_at", "request_id"], n)
     new_sched = sent.select("schedule_id", F.lit(None).cast("long").alias("order_id"), "customer_id", "menu_id",
                             F.lit(None).cast("long").alias("courier_id"), "delivery_date",
                             F.lit(None).cast("string").alias("dispatch_status"))
@@ -463,7 +469,7 @@ def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (_valid_requests(db).where(F.col("portions").isNotNull())
             .join(db.menus.select("menu_id", "price"), "menu_id", "inner")
             .withColumn("total_price", F.col("price").cast("long") * F.col("portions").cast("long")))
-    rows = mutations.append_rows(rows, db.meal_orders, "order_id", ["requested_at", "request_id"], 8)
+    rows = mutations.append_rows(rows, db.meal_orders, "order_id", ["requested_at", "request_id"], _buckets(spark))
     new_orders = rows.select("order_id", "customer_id", "menu_id", F.col("slot_norm").alias("slot"), "portions",
                              F.col("requested_at").alias("ordered_at"),
                              F.col("total_price").cast("int").alias("total_price"))
