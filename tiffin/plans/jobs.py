@@ -222,8 +222,8 @@ def dispatch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                             F.lit(None).cast("string").alias("dispatch_status"))
     new_deliv = sent.select("delivery_id", "schedule_id", "courier_id", F.lit("in_transit").alias("delivery_status"),
                             F.lit(None).cast("string").alias("order_status"))
-    sinks.publish(spark, run, {"schedules": db.schedules.unionByName(new_sched),
-                               "deliveries": db.deliveries.unionByName(new_deliv)})
+    # The new rows are appended as their own files: the stored tables stay as they are.
+    sinks.publish(spark, run, {"new_schedules": new_sched, "new_deliveries": new_deliv})
     return out
 
 
@@ -335,7 +335,8 @@ def subscription_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_menus(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     db = _db(spark, tables_dir)
     rows, no_target = reports.recommend_menus(db.customers, db.targets, db.allergies, db.menus, _daily(db), as_of)
-    return _publish(spark, "recommend_menus", {"recommendations": rows, "no_target": no_target}, "recommendations")
+    sinks.publish(spark, scratch_dir(spark, "recommend_menus"), {"no_target": no_target})
+    return rows
 
 
 def recommendation_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
