@@ -67,8 +67,16 @@ def check_eligibility(requests: DataFrame, customers: DataFrame, targets: DataFr
 
 
 def with_allergens(requests: DataFrame, allergies: DataFrame, menus: DataFrame) -> DataFrame:
-    """Add conflicts: distinct allergy rows of the customer that hit the requested dish."""
-    counts = allergens.conflict_counts(allergies, menus, distinct_rows=True)
+    """Add conflicts: distinct allergy rows of the customer that hit the requested dish.
+
+    Only the (customer, dish) pairs that requests name are checked: their allergy rows
+    meet the precomputed (allergy name, dish) matches in an equi-join.
+    """
+    pairs = requests.select("customer_id", "menu_id").distinct()
+    rows = allergies.distinct().select("customer_id", F.lower("allergy_name").alias("name_l"))
+    counts = (pairs.join(rows, "customer_id", "inner")
+              .join(allergens.name_menu_matches(allergies, menus), ["name_l", "menu_id"], "inner")
+              .groupBy("customer_id", "menu_id").agg(F.count(F.lit(1)).alias("conflicts")))
     return (requests.join(counts, ["customer_id", "menu_id"], "left")
             .withColumn("conflicts", F.coalesce("conflicts", F.lit(0).cast("long"))))
 
