@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 # Largest number of rows we ship to every executor in one broadcast.
 MAX_BROADCAST_ROWS = 200_000
+# Rows per ordered bucket: one bucket's rows share a window partition in running sums.
+ROWS_PER_BUCKET = 100_000
+
+
+def bucket_count(spark, rows: int) -> int:
+    """Ordered buckets for `rows` rows: one per core at least, and one per ROWS_PER_BUCKET."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:

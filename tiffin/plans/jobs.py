@@ -26,6 +26,7 @@ from tiffin.operators import (
     reports,
     requests,
 )
+from tiffin.functions.sizing import bucket_count
 from tiffin.session import scratch_dir
 from tiffin.sources import sinks
 from tiffin.sources.tables import Tables, table_path, typed_load_summary
@@ -97,9 +98,9 @@ def _publish(spark: SparkSession, job: str, frames: dict[str, DataFrame], main:
     return sinks.read_published(spark, run, main)
 
 
-def _buckets(spark: SparkSession) -> int:
-    """Number of ordered buckets for running counts: one per shuffle partition."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _buckets(db: Tables) -> int:
+    """Ordered buckets for running counts over the order feed, sized by its row count."""
+    return bucket_count(db.spark, db.order_requests.count())
 
 
 def _requests(db: Tables) -> DataFrame:
@@ -208,13 +209,13 @@ def free_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dispatch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     valid = _valid_requests(db)
-    out = dispatch.dispatch_orders(valid, _free(db))
+    out = dispatch.dispatch_orders(valid, _free(db), _buckets(db))
     run = scratch_dir(spark, "dispatch_orders")
     sinks.write_table(out, f"{run}/outcomes")
     out = spark.read.parquet(f"{run}/outcomes")
     sent = out.where(F.col("reason").isNull()).join(valid.select("request_id", "requested_at", "customer_id",
                                                                  "menu_id"), "request_id")
-    n = _buckets(spark)
+    n = _buckets(db)
     sent = mutations.append_rows(sent, db.schedules, "schedule_id", ["requested_at", "request_id"], n)
     sent = mutations.append_rows(sent, db.deliveries, "delivery_id", ["requested_at", "request_id"], n)
     new_sched = sent.select("schedule_id", F.lit(None).cast("long").alias("order_id"), "customer_id", "menu_id",
@@ -470,7 +471,7 @@ def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (_valid_requests(db).where(F.col("portions").isNotNull())
             .join(db.menus.select("menu_id", "price"), "menu_id", "inner")
             .withColumn("total_price", F.col("price").cast("long") * F.col("portions").cast("long")))
-    rows = mutations.append_rows(rows, db.meal_orders, "order_id", ["requested_at", "request_id"], _buckets(spark))
+    rows = mutations.append_rows(rows, db.meal_orders, "order_id", ["requested_at", "request_id"], _buckets(db))
     new_orders = rows.select("order_id", "customer_id", "menu_id", F.col("slot_norm").alias("slot"), "portions",
                              F.col("requested_at").alias("ordered_at"),
                              F.col("total_price").cast("int").alias("total_price"))
