@@ -217,7 +217,10 @@ def dispatch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                  "menu_id"), "request_id")
     n = _buckets(db)
     sent = mutations.append_rows(sent, db.schedules, "schedule_id", ["requested_at", "request_id"], n)
-    sent = mutations.append_rows(sent, db.deliveries, "delivery_id", ["requested_at", "request_id"], n)
+    # Both new rows of a request share its position: delivery ids follow the same order.
+    base_sched = db.schedules.agg(F.coalesce(F.max("schedule_id"), F.lit(0)).cast("long")).scalar()
+    base_deliv = db.deliveries.agg(F.coalesce(F.max("delivery_id"), F.lit(0)).cast("long")).scalar()
+    sent = sent.withColumn("delivery_id", base_deliv + (F.col("schedule_id") - base_sched))
     new_sched = sent.select("schedule_id", F.lit(None).cast("long").alias("order_id"), "customer_id", "menu_id",
                             F.lit(None).cast("long").alias("courier_id"), "delivery_date",
                             F.lit(None).cast("string").alias("dispatch_status"))
