@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, language, mixing, shingle_join, substrings, token_counts
+from tiffin.llm import bpe, language, main_text, mixing, near_vectors, nearest, ngram_scores, shingle_join, substrings, token_counts
 from tiffin.llm.tables import read
 
 EMAIL = r"[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
@@ -76,3 +76,25 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.identify(pages, language_model(read(spark, tables_dir, "documents")), words, declared, host,
                               F.substring_index(host, ".", -1))
     return found.select("page_id", "url", "language", "confidence")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return (main_text.extract(read(spark, tables_dir, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings for every twentieth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.93."""
+    return near_vectors.close_groups(read(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the other documents' words and word pairs predict each document."""
+    return ngram_scores.score(read(spark, tables_dir, "documents"))
