@@ -98,7 +98,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, run_hashes(found.hashes, starts, starts + size)
 
 
-def slices(texts: pa.Array, most: int = 4_000_000):
+def slices(texts: pa.Array, most: int = 1_000_000):
     """Consecutive (start, length) row ranges of about `most` bytes; a longer text stands alone."""
     _, bounds = text_bytes(texts)
     start = 0
