@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.tables import in_small_batches
+
 # How texts are cut before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Encoded pieces that one Python worker remembers before it starts afresh.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 150_000
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _PIECE = re.compile(r"\s*\S+|\s+")
@@ -180,7 +182,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     bytes. Columns that already have these names are replaced.
     """
     encode, decode = encode_udf(tokenizer_path), decode_udf(tokenizer_path)
-    return docs.withColumn("token_ids", encode("text")).withColumn("decoded", decode("token_ids"))
+    return in_small_batches(docs).withColumn("token_ids", encode("text")).withColumn("decoded", decode("token_ids"))
 
 
 def decode_text(tokens: bytes) -> str:

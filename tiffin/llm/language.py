@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.tables import in_small_batches
+
 UNKNOWN = "und"
 GRAM_BITS = 16
 # The classifier learns from about this many labelled texts of each language, drawn by hash.
@@ -50,7 +52,7 @@ def grams(text: str) -> Iterator[np.ndarray]:
 
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
     """Learn from rows (text, language). Rows where either is null are left out."""
-    known = labelled.select("text", "language").where("text is not null and language is not null")
+    known = in_small_batches(labelled).select("text", "language").where("text is not null and language is not null")
     counts = {r.language: r["count"] for r in labelled.where("language is not null").groupBy("language").count().collect()}
     languages = sorted(counts)
     share = F.lit(0.0)

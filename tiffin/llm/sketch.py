@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiffin.llm.hashing import mix
+from tiffin.llm.tables import in_small_batches
 
 ROWS = 2
 BITS = 26
@@ -23,7 +24,7 @@ PART_BITS = 20
 # A cell's level is the number of these counts that it reaches.
 LEVELS = (2, 8, 64)
 # Hashes a task gathers before it hands on their cell counts.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
 
 _PARTS = "part int, cells binary, counts binary"
 
@@ -89,7 +90,7 @@ def sketch(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray
         yield from _counted(gathered, bits)
 
     parts = ROWS << bits - PART_BITS
-    merged = df.mapInArrow(count, _PARTS).repartition(min(parts, df.sparkSession.sparkContext.defaultParallelism * 2), "part")
+    merged = in_small_batches(df).mapInArrow(count, _PARTS).repartition(min(parts, df.sparkSession.sparkContext.defaultParallelism * 2), "part")
     levels = np.zeros((ROWS, 1 << bits - 2), np.uint8)
     flat = levels.reshape(parts, -1)
     for row in merged.mapInArrow(_merge, "part int, levels binary").toLocalIterator():  # of the fixed size above

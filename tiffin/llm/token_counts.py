@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.bpe import encoder, tokenizer_json
+from tiffin.llm.tables import in_small_batches
 
 LEAF_CHARS = 512
 EDITS = "array<struct<start:int,stop:int,replacement:string>>"
@@ -116,7 +117,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return pa.StructArray.from_arrays(heaps, ["tokens", "chars"])
 
     tree = F.arrow_udf(trees, "struct<tokens:array<int>,chars:array<int>>").asNondeterministic()
-    return (docs.withColumn("_tree", tree("text"))
+    return (in_small_batches(docs).withColumn("_tree", tree("text"))
             .withColumns({"tree_tokens": F.col("_tree.tokens"), "tree_chars": F.col("_tree.chars")}).drop("_tree"))
 
 
