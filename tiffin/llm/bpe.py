@@ -114,11 +114,11 @@ def encoder(serialised: str) -> Encoder:
     return Encoder(serialised)
 
 
-@lru_cache(maxsize=2)
-def token_bytes(serialised: str) -> list[bytes]:
-    """The bytes of every token, by id."""
+@lru_cache(maxsize=4)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token of a rank file, by id: its characters, each turned back into a byte."""
     byte_of = {c: b for b, c in enumerate(byte_characters())}
-    vocabulary = json.loads(serialised)["model"]["vocab"]
+    vocabulary = json.loads(tokenizer_json(path))["model"]["vocab"]
     out = [b""] * (max(vocabulary.values()) + 1)
     for name, i in vocabulary.items():
         out[i] = bytes(byte_of[c] for c in name)
@@ -130,27 +130,31 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
 
+def _decode(ids: pa.Array, table: list[bytes]) -> pa.Array:
+    ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
+    return pa.array([b"".join(map(table.__getitem__, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+
+
 def encode_udf(tokenizer_path: str) -> Callable:
-    """Column function: text to token ids. A null text gives no tokens."""
-    serialised = tokenizer_json(tokenizer_path)
+    """Column function: text to its token ids and to the bytes that these decode to.
+
+    A null text gives no tokens. Both come from one function, so that a task needs one Python process.
+    """
+    serialised, table = tokenizer_json(tokenizer_path), token_bytes(tokenizer_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = encoder(serialised).encode
-        return _lists([ids(text.as_py() or "") for text in texts])
+        encode_text = encoder(serialised).encode
+        ids = _lists([encode_text(text.as_py() or "") for text in texts])
+        return pa.StructArray.from_arrays([ids, _decode(ids, table)], ["token_ids", "decoded"])
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()  # so that it runs once, not once per use
+    kind = "struct<token_ids:array<int>,decoded:binary>"
+    return F.arrow_udf(encode, kind).asNondeterministic()  # so that it runs once, not once per use
 
 
 def decode_udf(tokenizer_path: str) -> Callable:
     """Column function: token ids to the bytes they stand for."""
-    serialised = tokenizer_json(tokenizer_path)
-
-    def decode(ids: pa.Array) -> pa.Array:
-        table, ends = token_bytes(serialised).__getitem__, ids.offsets.to_numpy()
-        flat = ids.values.to_numpy(zero_copy_only=False)
-        return pa.array([b"".join(map(table, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
-
-    return F.arrow_udf(decode, "binary").asNondeterministic()
+    table = token_bytes(tokenizer_path)
+    return F.arrow_udf(lambda ids: _decode(ids, table), "binary")
 
 
 def spans_udf(tokenizer_path: str) -> Callable:
@@ -159,10 +163,9 @@ def spans_udf(tokenizer_path: str) -> Callable:
     `first` and `last` are positions in the text from 0. Tokens that share the bytes of one
     character both name it.
     """
-    serialised = tokenizer_json(tokenizer_path)
+    length = np.array([len(b) for b in token_bytes(tokenizer_path)])
 
     def spans(texts: pa.Array, ids: pa.Array) -> pa.Array:
-        length = np.array([len(b) for b in token_bytes(serialised)])
         out = []
         for text, tokens in zip(texts.to_pylist(), ids.to_pylist()):
             raw = np.frombuffer((text or "").encode(), np.uint8)
@@ -181,8 +184,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Every row stays, repeated ones too. A null or empty text has no tokens and decodes to no
     bytes. Columns that already have these names are replaced.
     """
-    encode, decode = encode_udf(tokenizer_path), decode_udf(tokenizer_path)
-    return in_small_batches(docs).withColumn("token_ids", encode("text")).withColumn("decoded", decode("token_ids"))
+    encoded = in_small_batches(docs).withColumn("_encoded", encode_udf(tokenizer_path)("text"))
+    return encoded.withColumns({name: F.col(f"_encoded.{name}") for name in ("token_ids", "decoded")}).drop("_encoded")
 
 
 def decode_text(tokens: bytes) -> str:

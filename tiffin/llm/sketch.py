@@ -24,7 +24,7 @@ PART_BITS = 20
 # A cell's level is the number of these counts that it reaches.
 LEVELS = (2, 8, 64)
 # Hashes a task gathers before it hands on their cell counts.
-GATHERED = 1_000_000
+GATHERED = 250_000
 
 _PARTS = "part int, cells binary, counts binary"
 

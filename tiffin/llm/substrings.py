@@ -22,6 +22,8 @@ from tiffin.llm.sketch import Sketch, sketch
 
 WINDOW = 50
 ANCHOR = 16
+# Size of the sketch: there are about 18 times fewer anchors than words.
+SKETCH_BITS = 24
 NO_ID = (1 << 63) - 1
 
 
@@ -109,7 +111,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     null. Rows with the same `doc_id` do not repeat each other; rows without an id count as
     the latest. Columns named `n_words` or `n_removed` are replaced.
     """
-    seen = sketch(docs.select("text"), _anchor_hashes(window, anchor))
+    seen = sketch(docs.select("text"), _anchor_hashes(window, anchor), SKETCH_BITS)
     found = _windows(docs, seen, window, anchor)
     first = (found.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").drop("last"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.session import scratch_dir
 
 # Rows that Spark hands to Python at once. Texts can be long, and each batch is held whole on both sides.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 WORD = r"[^\x20\x09-\x0D]+"
 
