@@ -103,3 +103,19 @@ def test_request_validation_stream(spark):
     _stage(spark, parts, 3, src)
     streamed = intake.stream_request_validation(spark, d, work, source=src, max_files=1)
     assert_same_rows(streamed.collect(), jobs.validate_order_requests(spark, d).collect(), "validation")
+
+
+def test_request_validation_restarts_after_a_stop_before_the_commit(spark):
+    """The last batch is published, but the stream stopped before it recorded the batch as done."""
+    d = tables_dir("odd")
+    parts = _split_source(spark, d, "order_requests", "requested_at", 3)
+    src, work = tempfile.mkdtemp(prefix="tiffin-src-"), tempfile.mkdtemp(prefix="w-")
+    _stage(spark, parts, 2, src)
+    intake.stream_request_validation(spark, d, work, source=src, max_files=1)
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    _stage(spark, parts, 3, src)
+    streamed = intake.stream_request_validation(spark, d, work, source=src, max_files=1)
+    assert_same_rows(streamed.collect(), jobs.validate_order_requests(spark, d).collect(), "validation")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tiffin.plans import jobs
-from tiffin.session import checkpoint_root
+from tiffin.session import checkpoint_root, scratch_dir
 from tiffin.sources import sinks
 from tiffin.sources.tables import Tables
 
@@ -33,8 +33,8 @@ def test_dispatch_writes_one_schedule_and_delivery_per_dispatched_request(spark)
 
 def test_place_orders_publishes_four_tables_together(spark):
     d = tables_dir("sf0.001")
-    outcomes = jobs.place_orders(spark, d)
-    run = jobs._admission_run_dir(spark, d)
+    run = scratch_dir(spark, "shared-run")
+    outcomes = jobs.place_orders(spark, d, run)
     assert sinks.is_published(spark, run)
     accepted = outcomes.where(F.col("reason").isNull()).count()
     db = Tables(spark, d)
@@ -43,3 +43,14 @@ def test_place_orders_publishes_four_tables_together(spark):
     assert sinks.read_published(spark, run, "schedules").count() == db.schedules.count() + accepted
     assert sinks.read_published(spark, run, "deliveries").count() == db.deliveries.count() + accepted
     assert sinks.read_published(spark, run, "ingredient_stock").count() == db.ingredient_stock.count()
+    assert jobs.stock_after_admission(spark, d, run).count() == db.ingredient_stock.count()
+    assert outcomes.inputFiles() == jobs.place_orders(spark, d, run).inputFiles() != jobs.place_orders(spark, d).inputFiles()
+
+
+def test_append_orders_keeps_prices_beyond_32_bits(spark, tmp_path):
+    db = Tables(spark, tables_dir("sf0.001"))
+    menus = db.menus.withColumn("price", F.lit(2_000_000_000).cast("int"))
+    for name, table in (("menus", menus), ("meal_orders", db.meal_orders), ("order_requests", db.order_requests)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    most = jobs.append_orders(spark, str(tmp_path)).agg(F.max("total_price")).first()[0]
+    assert most >= 4_000_000_000

@@ -79,8 +79,8 @@ def refresh_targets(customers: DataFrame, targets: DataFrame, nutritionist_id: i
 
 
 def body_data_rejects(customers: DataFrame) -> DataFrame:
-    """Customers whose target cannot be computed, with the reason."""
-    return nutrition_targets(customers).where(F.col("reason").isNotNull()).select("customer_id", "reason")
+    """Customers whose target cannot be computed because body data is missing."""
+    return nutrition_targets(customers).where(F.col("reason") == "BODY_DATA_MISSING").select("customer_id", "reason")
 
 
 def stale_targets(customers: DataFrame, targets: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def customer_receipts(customers: DataFrame, menus: DataFrame, meal_orders: DataF
              .join(allowed, "customer_id", "left_semi")
              .join(customers.select("customer_id", "customer_name"), "customer_id", "inner")
              .join(menus.select("menu_id", "menu_name"), "menu_id", "inner")
-             .select("delivery_id", "order_id", "customer_id", "customer_name", "menu_name", "total_price"))
+             .select("delivery_id", "order_id", "customer_id", "customer_name", "menu_name",
+                     F.col("total_price").cast("int").alias("total_price")))
     refused = status.where(F.col("reason").isNotNull()).select("customer_id", "reason")
     return lines, refused
 
@@ -62,8 +63,8 @@ def premium_menu_orders(menus: DataFrame, meal_orders: DataFrame) -> tuple[DataF
     s, n = totals.select("s").scalar(), totals.select("n").scalar()
     premium = menus.where(F.col("price").cast("long") * n > s).select("menu_id").distinct()
     rows = (meal_orders.join(premium, "menu_id", "left_semi")
-            .select("order_id", "customer_id", "menu_id", "total_price"))
-    no_orders = (menus.select("menu_id").join(meal_orders.select("menu_id"), "menu_id", "left_anti")
+            .select("order_id", "customer_id", "menu_id", F.col("total_price").cast("int").alias("total_price")))
+    no_orders = (menus.select("menu_id").join(meal_orders.select("menu_id").distinct(), "menu_id", "left_anti")
                  .select("menu_id", F.lit("NO_ORDERS").alias("reason")))
     return rows, no_orders
 
@@ -100,7 +101,7 @@ def price_drift_audit(meal_orders: DataFrame, menus: DataFrame) -> DataFrame:
     current = F.col("price").cast("long") * F.col("portions").cast("long")
     return (j.withColumn("current_total", current)
             .where(F.col("total_price").cast("long") != F.col("current_total"))
-            .select("order_id", "menu_id", "total_price", "current_total",
+            .select("order_id", "menu_id", F.col("total_price").cast("int").alias("total_price"), "current_total",
                     (F.col("total_price").cast("long") - F.col("current_total")).alias("diff")))
 
 
@@ -188,35 +189,26 @@ def recommendation_counts(customers: DataFrame, targets: DataFrame, allergies: D
         "customer_id", "remaining_kcal", F.coalesce("_m", F.lit(0).cast("long")).alias("menus"))
 
 
-def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rows_name: str, out: str,
-                    rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
+def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rows_name: str, out: str) -> DataFrame:
     """Per group: exact row count and an estimate of distinct `value`.
 
-    Large groups use a HyperLogLog++ sketch (relative sd `rsd`), merged across partitions.
-    A sketch's error on a handful of values can exceed a few percent, so groups with at
-    most `exact_below` rows are counted exactly; that extra pass reads at most
-    `exact_below` rows per small group.
+    One HyperLogLog sketch of 2**14 registers per group, merged across partitions. It is
+    exact for a handful of values and within about 1 % for many.
     """
-    sketch = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(rows_name),
-                                   F.approx_count_distinct(value, rsd).alias("_hll"))
-    names = [c for c in sketch.columns if c not in (rows_name, "_hll")]
-    small = sketch.where(F.col(rows_name) <= exact_below).select(*names)
-    keyed = df.select(*names, value)
-    exact = (keyed.join(small, names, "left_semi").groupBy(*names, value).agg(F.lit(1).alias("_one"))
-             .groupBy(*names).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, names, "left")
-            .select(*names, rows_name, F.coalesce("_exact", "_hll").cast("double").alias(out)))
-
-
-def approx_menu_reach(meal_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, 14))
+    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(rows_name),
+                                       F.coalesce(estimate, F.lit(0)).cast("double").alias(out))
+
+
+def approx_menu_reach(meal_orders: DataFrame) -> DataFrame:
     """Per dish: exact orders and approximate distinct customers."""
-    return approx_distinct(meal_orders, ["menu_id"], "customer_id", "orders", "approx_customers", rsd)
+    return approx_distinct(meal_orders, ["menu_id"], "customer_id", "orders", "approx_customers")
 
 
-def approx_daily_active_customers(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_customers(requests: DataFrame) -> DataFrame:
     """Per requested day: exact distinct requests and approximate distinct customers."""
     r = requests.dropDuplicates(["request_id"]).withColumn("request_date", F.to_date("requested_at"))
-    return approx_distinct(r, ["request_date"], "customer_id", "requests", "approx_customers", rsd)
+    return approx_distinct(r, ["request_date"], "customer_id", "requests", "approx_customers")
 
 
 def approx_top_menus_per_month(meal_orders: DataFrame, k: int = 10) -> DataFrame:

@@ -29,7 +29,7 @@ from tiffin.operators import (
 from tiffin.functions.sizing import bucket_count
 from tiffin.session import scratch_dir
 from tiffin.sources import sinks
-from tiffin.sources.tables import Tables, table_path, typed_load_summary
+from tiffin.sources.tables import Tables, typed_load_summary
 
 # The report day of the bundled snapshot: the history ends the evening before.
 REPORT_DATE = dt.date(2025, 12, 1)
@@ -362,46 +362,34 @@ def approx_top_menus_per_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- admission ------------------------------------------------------------------------
 
-def _admission_run_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Run folder of admission over these exact input files with this library version."""
-    from tiffin import __version__
-    from tiffin.schema import TABLES
-    from tiffin.session import checkpoint_root
+def _admit(spark: SparkSession, tables_dir: str, run_dir: str | None) -> str:
+    """The folder of a published admission run: `run_dir` if it holds one, else a new run.
 
-    paths = [table_path(tables_dir, n) for n in TABLES if n != "confirm_requests"]
-    fp = sinks.input_fingerprint(spark, paths, salt=f"place_orders/{__version__}")
-    return f"{checkpoint_root(spark).rstrip('/')}/place_orders-{fp}"
-
-
-def _admit(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    """Serial admission of the order feed, published once per input version.
-
-    The outcomes, the next order, schedule and delivery tables and the next stock form one
-    run. A later job over byte-identical inputs reads that published run instead of
-    admitting the feed again.
+    The outcomes, the next order, schedule and delivery tables and the next stock are
+    published together.
     """
-    run = _admission_run_dir(spark, tables_dir)
-    if sinks.is_published(spark, run):
-        return run, sinks.read_published(spark, run, "outcomes")
-    db = _db(spark, tables_dir)
-    res = admission.place_orders(spark, db, db.order_requests)
-    sinks.publish(spark, run, {"outcomes": res.outcomes, "meal_orders": res.meal_orders,
-                               "schedules": res.schedules, "deliveries": res.deliveries,
-                               "ingredient_stock": res.stock}, {"schedules": ["delivery_date"]})
-    return run, sinks.read_published(spark, run, "outcomes")
+    run = run_dir or scratch_dir(spark, "place_orders")
+    if not sinks.is_published(spark, run):
+        db = _db(spark, tables_dir)
+        res = admission.place_orders(spark, db, db.order_requests)
+        sinks.publish(spark, run, {"outcomes": res.outcomes, "meal_orders": res.meal_orders,
+                                   "schedules": res.schedules, "deliveries": res.deliveries,
+                                   "ingredient_stock": res.stock}, {"schedules": ["delivery_date"]})
+    return run
 
 
-def place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _admit(spark, tables_dir)[1]
+def place_orders(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Serial admission of the order feed. Pass the same `run_dir` to jobs that should share one run."""
+    return sinks.read_published(spark, _admit(spark, tables_dir, run_dir), "outcomes")
 
 
-def stock_after_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run, _ = _admit(spark, tables_dir)
-    return sinks.read_published(spark, run, "ingredient_stock").select("stock_id", "quantity", "loose_grams")
+def stock_after_admission(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    stock = sinks.read_published(spark, _admit(spark, tables_dir, run_dir), "ingredient_stock")
+    return stock.select("stock_id", "quantity", "loose_grams")
 
 
-def order_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, outcomes = _admit(spark, tables_dir)
+def order_outcome_summary(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    outcomes = place_orders(spark, tables_dir, run_dir)
     return admission.order_outcome_summary(outcomes, _db(spark, tables_dir).order_requests)
 
 
@@ -476,8 +464,7 @@ def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("total_price", F.col("price").cast("long") * F.col("portions").cast("long")))
     rows = mutations.append_rows(rows, db.meal_orders, "order_id", ["requested_at", "request_id"], _buckets(db))
     new_orders = rows.select("order_id", "customer_id", "menu_id", F.col("slot_norm").alias("slot"), "portions",
-                             F.col("requested_at").alias("ordered_at"),
-                             F.col("total_price").cast("int").alias("total_price"))
+                             F.col("requested_at").alias("ordered_at"), "total_price")
     out = rows.select("request_id", "order_id", F.col("requested_at").alias("ordered_at"),
                       F.col("slot_norm").alias("slot"), "total_price")
     return _publish(spark, "append_orders", {"appended": out,

@@ -114,7 +114,7 @@ TABLES: dict[str, Table] = {
             Column("slot", STR, allowed=SLOTS),
             Column("portions", INT),
             Column("ordered_at", TS),
-            Column("total_price", INT),
+            Column("total_price", LONG),
         )),
         Table("schedules", (
             Column("schedule_id", LONG),

@@ -7,7 +7,6 @@ become visible together or not at all. Nothing is updated in place.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,25 +61,3 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     """
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A digest of every file under `paths` (name, length, modification time) plus `salt`.
-
-    Two runs with the same fingerprint read byte-identical inputs, so a published result
-    of the first may be reused by the second.
-    """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    h = hashlib.sha256(salt.encode())
-    for path in sorted(paths):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:24]

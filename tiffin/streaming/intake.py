@@ -169,10 +169,12 @@ def stream_request_validation(spark: SparkSession, tables_dir: str, work_dir: st
     store = SnapshotStore(spark, f"{work_dir}/snapshots")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        if batch_id in store.published():
-            return
+        # A batch repeated after a stop is evaluated again, since its de-duplication state must be
+        # committed too, and writes the same rows to its own folder.
+        df = df.persist()
         clean, quarantine = ingest.validate_order_requests(df)
         sinks.publish(spark, store.batch_dir(batch_id), {"order_requests": clean, "quarantine": quarantine})
+        df.unpersist()
 
     _run(deduped, handle, f"{work_dir}/checkpoint")
     out = store.union_of("order_requests")
