@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.session import scratch_dir
+
 # Largest number of rows we ship to every executor in one broadcast.
 MAX_BROADCAST_ROWS = 200_000
 # Rows per ordered bucket: one bucket's rows share a window partition in running sums.
@@ -36,15 +38,13 @@ def bounded_chunks(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the session's shared checkpoint folder and cut its lineage.
+    """Write `df` as Parquet under the session's shared checkpoint folder and read it back.
 
-    Columns are re-aliased so frames derived from one another can be joined again.
+    This cuts the lineage, and later steps read only the columns they need.
     """
-    from tiffin.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    cp = df.checkpoint(eager=True)
-    return cp.select(*[F.col(c).alias(c) for c in cp.columns])
+    path = scratch_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ordered_buckets(df: DataFrame, order_cols: list[str], buckets: int, name: str = "bucket") -> DataFrame:

@@ -149,17 +149,17 @@ def check_calorie_cap(requests: DataFrame, menus: DataFrame, targets: DataFrame,
 
 
 def request_facts(requests: DataFrame, customers: DataFrame, targets: DataFrame, allergies: DataFrame,
-                  menus: DataFrame, daily: DataFrame) -> DataFrame:
+                  menus: DataFrame, daily: DataFrame | None) -> DataFrame:
     """Every fact about a request that does not depend on other requests.
 
-    Adds slot_norm, delivery_date, menu facts, customer facts, conflicts and the kcal
-    already scheduled from the history.
+    Adds slot_norm, delivery_date, menu facts, customer facts, conflicts and, if `daily`
+    is given, the kcal already scheduled from the history.
     """
     r = with_delivery_date(requests)
     r = with_menu(r, menus)
     r = with_customer(r, customers, targets)
     r = with_allergens(r, allergies, menus)
-    return with_scheduled_kcal(r, daily)
+    return r if daily is None else with_scheduled_kcal(r, daily)
 
 
 def rule_flags(r: DataFrame) -> DataFrame:
