@@ -1,4 +1,4 @@
-"""Helpers that keep broadcasts bounded and running sums free of hot partitions."""
+"""Helpers that store steps and keep running sums free of hot partitions."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tiffin.session import scratch_dir
 
-# Largest number of rows we ship to every executor in one broadcast.
-MAX_BROADCAST_ROWS = 200_000
 # Rows per ordered bucket: one bucket's rows share a window partition in running sums.
 ROWS_PER_BUCKET = 100_000
 
@@ -20,23 +18,6 @@ def bucket_count(spark, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when `df` has at most `limit` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def bounded_chunks(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
-    """Split `df` into pieces of at most about `max_rows` rows, each safe to broadcast.
-
-    A small table comes back whole, so the common case costs one bounded count.
-    """
-    if row_count_at_most(df, max_rows):
-        return [F.broadcast(df)]
-    n = math.ceil(df.count() / max_rows) * 2
-    part = F.pmod(F.xxhash64(F.col(key)), F.lit(n))
-    return [F.broadcast(df.where(part == i)) for i in range(n)]
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet under the session's shared checkpoint folder and read it back.
 

@@ -6,19 +6,15 @@ ingredient text contains the allergy name. Matching is a literal substring test,
 with no synonyms.
 
 The substring test is a theta join. It runs on the distinct lower-cased allergy names
-against the dish catalogue, which is broadcast in bounded chunks, and the few matching
+against the dish catalogue. Spark broadcasts the smaller side if it is small, and the few matching
 (name, dish) pairs are then equi-joined back to the allergy rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.sizing import bounded_chunks
-
 
 def name_menu_matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
     """name_l, menu_id for every distinct lower-cased allergy name and the dishes it hits."""
@@ -30,9 +26,7 @@ def name_menu_matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
                           F.lower("ingredients").alias("ing_l"))
     hit = ((F.col("cat_l").isNotNull() & F.col("name_l").contains(F.col("cat_l")))
            | F.col("ing_l").contains(F.col("name_l")))
-    parts = [names.join(chunk, hit, "inner").select("name_l", "menu_id")
-             for chunk in bounded_chunks(dishes, "menu_id")]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return names.join(dishes, hit, "inner").select("name_l", "menu_id").distinct()
 
 
 def conflicting_allergy_rows(allergies: DataFrame, menus: DataFrame) -> DataFrame:

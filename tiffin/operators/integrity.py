@@ -59,7 +59,7 @@ def check_foreign_keys(db) -> DataFrame:
     for rel in RELATIONS:
         child_key = TABLES[rel.child].key
         parent_key = TABLES[rel.parent].key
-        parents = db[rel.parent].select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        parents = db[rel.parent].select(F.col(parent_key).alias("_ref"))
         orphans = (db[rel.child].select(F.col(child_key).alias("child_key"), F.col(rel.column).alias("_ref"))
                    .where(F.col("_ref").isNotNull())
                    .join(parents, "_ref", "left_anti"))

@@ -4,13 +4,11 @@ recommendations and customer overviews."""
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
-from tiffin.functions.sizing import bounded_chunks
 from tiffin.operators import allergens
 
 
@@ -164,14 +162,12 @@ def recommend_menus(customers: DataFrame, targets: DataFrame, allergies: DataFra
                     daily: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     """(allergen-safe dishes whose single portion fits the kcal left on `as_of`, customers without a target).
 
-    The fit test is an inequality join against the catalogue, broadcast in bounded chunks;
-    conflicts are then removed with an anti join on (customer, dish).
+    The fit test is an inequality join against the catalogue; conflicts are then removed with
+    an anti join on (customer, dish).
     """
     budget = remaining_budget(customers, targets, daily, as_of)
     dishes = menus.select("menu_id", "menu_name", "kcal", "price")
-    fits = [budget.join(chunk, F.col("kcal").cast("long") <= F.col("remaining_kcal"), "inner")
-            for chunk in bounded_chunks(dishes, "menu_id")]
-    pairs = reduce(DataFrame.unionByName, fits)
+    pairs = budget.join(dishes, F.col("kcal").cast("long") <= F.col("remaining_kcal"), "inner")
     safe = pairs.join(allergens.allergen_conflicts(allergies, menus), ["customer_id", "menu_id"], "left_anti")
     rows = safe.select("customer_id", "customer_name", "target_kcal", "scheduled_kcal", "remaining_kcal",
                        "menu_id", "menu_name", "kcal", "price")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.operators import allergens
+from tiffin.operators.calories import daily_calories
 
 
 def distinct_requests(order_requests: DataFrame) -> DataFrame:
@@ -25,6 +26,13 @@ def with_delivery_date(requests: DataFrame) -> DataFrame:
             .withColumn("delivery_date", rules.delivery_date("requested_at", "slot_norm")))
 
 
+def daily_calories_on_requested_dates(requests: DataFrame, meal_orders: DataFrame, schedules: DataFrame,
+                                      menus: DataFrame) -> DataFrame:
+    """Scheduled kcal per customer and date, of the dates that `requests` would be delivered on."""
+    dates = with_delivery_date(requests).select("delivery_date").distinct()
+    return daily_calories(meal_orders, schedules.join(dates, "delivery_date", "left_semi"), menus)
+
+
 def delivery_dates(requests: DataFrame) -> DataFrame:
     r = with_delivery_date(requests)
     return r.select("request_id", "slot_norm", "delivery_date",

@@ -43,6 +43,10 @@ def _daily(db: Tables) -> DataFrame:
     return calories.daily_calories(db.meal_orders, db.schedules, db.menus)
 
 
+def _daily_requested(db: Tables) -> DataFrame:
+    return requests.daily_calories_on_requested_dates(db.order_requests, db.meal_orders, db.schedules, db.menus)
+
+
 # --- load -----------------------------------------------------------------------------
 
 def typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,13 +188,13 @@ def check_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_calorie_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
-    return requests.check_calorie_cap(_requests(db), db.menus, db.targets, _daily(db))
+    return requests.check_calorie_cap(_requests(db), db.menus, db.targets, _daily_requested(db))
 
 
 def precheck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     return requests.precheck_orders(_requests(db), db.customers, db.targets, db.allergies, db.menus,
-                                    db.recipes, db.ingredient_stock, _daily(db))
+                                    db.recipes, db.ingredient_stock, _daily_requested(db))
 
 
 # --- couriers -------------------------------------------------------------------------
