@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tiffin.schema import TABLES
+from tiffin.schema import MENU_MACROS, TABLES
 from tiffin.session import build_session
 
 
@@ -34,7 +34,7 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLES:
+    for name in [*TABLES, MENU_MACROS.name]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -57,6 +57,39 @@ def daily_nutrition_report(customers: DataFrame, targets: DataFrame, daily: Data
         F.when(~has, F.lit("NO_TARGET")).alias("reason"))
 
 
+def nutrition_messages(report: DataFrame) -> DataFrame:
+    """The daily report with a readable `message` in place of gap and status; null without a target."""
+    gap = F.abs("gap").cast("string")
+    message = (F.when(F.col("status") == "NO_INTAKE", F.concat(F.lit("No meals scheduled for "), F.col("report_date").cast("string")))
+               .when(F.col("status") == "DEFICIT", F.concat(gap, F.lit(" kcal below target")))
+               .when(F.col("status") == "ON_TARGET", F.lit("Calorie target met"))
+               .when(F.col("status") == "SURPLUS", F.concat(gap, F.lit(" kcal above target"))))
+    return report.select("customer_id", "report_date", "customer_name", "target_kcal", "scheduled_kcal",
+                         message.alias("message"), "reason")
+
+
+def macro_intake(meal_orders: DataFrame, schedules: DataFrame, menus: DataFrame, macros: DataFrame,
+                 targets: DataFrame) -> DataFrame:
+    """Grams of protein, fat and carbs scheduled per customer and delivery date, and the gap to the target.
+
+    Meals count as in `daily_calories`. An unknown value adds nothing, and `unknown_meals`
+    counts the meals with one. Customers without a target are left out.
+    """
+    names = ("protein", "fat", "carb")
+    meals = (meal_orders.select("order_id", "customer_id", "menu_id", F.col("portions").cast("decimal(10,0)").alias("portions"))
+             .join(schedules.select("order_id", "delivery_date"), "order_id", "inner")
+             .join(menus.select("menu_id"), "menu_id", "inner")
+             .join(macros, "menu_id", "left"))
+    unknown = F.col("protein_g").isNull() | F.col("fat_g").isNull() | F.col("carb_g").isNull()
+    eaten = meals.groupBy("customer_id", "delivery_date").agg(
+        *(F.sum(F.coalesce(f"{n}_g", F.lit(0)) * F.col("portions")).cast("decimal(18,2)").alias(f"{n}_g") for n in names),
+        F.count_if(unknown).alias("unknown_meals"))
+    wanted = targets.select("customer_id", *(F.col(f"{n}_g").alias(f"_{n}") for n in names))
+    return eaten.join(wanted, "customer_id", "inner").select(
+        "customer_id", "delivery_date", *(f"{n}_g" for n in names),
+        *((F.col(f"_{n}") - F.col(f"{n}_g")).cast("decimal(18,2)").alias(f"{n}_gap") for n in names), "unknown_meals")
+
+
 def nutrition_status_history(customers: DataFrame, targets: DataFrame, daily: DataFrame) -> DataFrame:
     """Calorie status of every customer with a target on every day with scheduled meals."""
     t = targets.select("customer_id", "target_kcal")

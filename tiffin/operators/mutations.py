@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.sizing import exclusive_running_sum, ordered_buckets
-from tiffin.schema import RELATIONS, TABLES
+from tiffin.functions.sizing import exclusive_running_sum, materialize, ordered_buckets
+from tiffin.schema import PARENTS_FIRST, RELATIONS, TABLES
 
 
 def update_rows(table: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:
@@ -26,6 +26,60 @@ def set_subscription(customers: DataFrame, keys: DataFrame, status: str) -> Data
         .select(*TABLES["customers"].names)
 
 
+def tag_allergens(menus: DataFrame, tags: DataFrame) -> DataFrame:
+    """Whole next menus table: dishes listed in `tags` (menu_id, category) get that allergen category.
+
+    Of several categories for one dish the last in alphabetical order counts.
+    """
+    t = tags.groupBy("menu_id").agg(F.max("category").alias("_category"), F.lit(True).alias("_hit"))
+    tagged = update_rows(menus.join(t, "menu_id", "left"), F.coalesce("_hit", F.lit(False)),
+                         {"allergen_category": F.col("_category")})
+    return tagged.select(*TABLES["menus"].names)
+
+
+def delete_rows(db, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete the rows listed in `keys` (table_name, row_key) with the declared key actions.
+
+    Tables are served children first, each seeing what the earlier ones left. A row that a
+    restricting table still names is BLOCKED and changes nothing; any other is DELETED.
+    Returns one row per listed existing row (table_name, row_key, outcome, `cascaded` child
+    rows removed with it, `detached` child rows that lost their reference), and the next
+    version of every stored table. Tables that cascade have no children of their own, so
+    one level of cascades is complete. Each table's outcome is stored before the next table
+    is served, which keeps the plans short.
+    """
+    outcomes = None
+    for name in reversed(PARENTS_FIRST):
+        key = TABLES[name].key
+        existing = db[name].select(F.col(key).alias("row_key"))
+        listed = existing.join(keys.where(F.col("table_name") == name).select("row_key"), "row_key", "left_semi").distinct()
+        result = listed.select("row_key", *(F.lit(0).cast("long").alias(n) for n in ("restrict", "cascade", "set_null")))
+        relations = [r for r in RELATIONS if r.parent == name]
+        for rel in relations:
+            children = db[rel.child].select(F.col(rel.column).alias("row_key")).join(listed, "row_key", "left_semi")
+            result = result.unionByName(children.groupBy("row_key").agg(F.count(F.lit(1)).alias(rel.on_delete)),
+                                        allowMissingColumns=True)
+        result = result.groupBy("row_key").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("restrict", "cascade", "set_null")))
+        free = F.col("restrict") == 0
+        result = materialize(result.select(
+            F.lit(name).alias("table_name"), "row_key", F.when(free, F.lit("DELETED")).otherwise(F.lit("BLOCKED")).alias("outcome"),
+            F.when(free, F.col("cascade")).otherwise(F.lit(0)).alias("cascaded"),
+            F.when(free, F.col("set_null")).otherwise(F.lit(0)).alias("detached")))
+        outcomes = result if outcomes is None else outcomes.unionByName(result)
+
+        gone = result.where(F.col("outcome") == "DELETED").select(F.col("row_key").alias("_gone"))
+        nxt = {name: db[name].join(gone, F.col(key) == F.col("_gone"), "left_anti")}
+        for rel in relations:
+            child, named = db[rel.child], F.col(rel.column) == F.col("_gone")
+            if rel.on_delete == "cascade":
+                nxt[rel.child] = child.join(gone, named, "left_anti")
+            elif rel.on_delete == "set_null":
+                nxt[rel.child] = (update_rows(child.join(gone, named, "left"), F.col("_gone").isNotNull(), {rel.column: F.lit(None)})
+                                  .select(*TABLES[rel.child].names))
+        db = db.replace(**nxt)
+    return outcomes, {name: db[name] for name in PARENTS_FIRST}
+
+
 def delete_customers(db, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """(customer_id, outcome per listed existing customer; next customers, targets, allergies).
 

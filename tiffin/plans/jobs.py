@@ -8,6 +8,7 @@ folder of the session's checkpoint root and return the main result read back fro
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from tiffin.operators import (
     requests,
 )
 from tiffin.functions.sizing import bucket_count
-from tiffin.session import scratch_dir
+from tiffin.schema import MENU_MACROS
+from tiffin.session import checkpoint_root, scratch_dir
 from tiffin.sources import sinks
-from tiffin.sources.tables import Tables, typed_load_summary
+from tiffin.sources.tables import Tables, conform, table_path, typed_load_summary
 
 # The report day of the bundled snapshot: the history ends the evening before.
 REPORT_DATE = dt.date(2025, 12, 1)
@@ -74,6 +76,20 @@ def daily_nutrition_report(spark: SparkSession, tables_dir: str,
     return calories.daily_nutrition_report(db.customers, db.targets, _daily(db), report_date)
 
 
+def nutrition_messages(spark: SparkSession, tables_dir: str, report_date: dt.date = REPORT_DATE, days: int = 2) -> DataFrame:
+    """Readable nutrition message of every customer for `days` days from `report_date`."""
+    db = _db(spark, tables_dir)
+    dates = [report_date + dt.timedelta(days=n) for n in range(days)]
+    reports_ = [calories.daily_nutrition_report(db.customers, db.targets, _daily(db), d) for d in dates]
+    return calories.nutrition_messages(reduce(DataFrame.unionByName, reports_))
+
+
+def macro_intake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    macros = conform(spark.read.parquet(table_path(tables_dir, MENU_MACROS.name)), MENU_MACROS)
+    return calories.macro_intake(db.meal_orders, db.schedules, db.menus, macros, db.targets)
+
+
 def nutrition_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     return calories.nutrition_status_history(db.customers, db.targets, _daily(db))
@@ -245,6 +261,11 @@ def double_booked_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dispatch.double_booked_couriers(db.deliveries, db.schedules)
 
 
+def courier_reassignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return dispatch.reassign_couriers(db.deliveries, db.schedules, db.couriers)
+
+
 def open_delivery_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     db = _db(spark, tables_dir)
     return dispatch.open_delivery_backlog(db.deliveries, db.schedules, db.couriers, as_of)
@@ -461,6 +482,12 @@ def validate_order_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "order_requests")
 
 
+def constrained_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the declared rules refuse, with their reason; also publishes the accepted rows of every table."""
+    refused, accepted = integrity.constrained_load(_db(spark, tables_dir))
+    return _publish(spark, "constrained_load", {"refused": refused, **accepted}, "refused")
+
+
 def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     rows = (_valid_requests(db).where(F.col("portions").isNotNull())
@@ -476,9 +503,9 @@ def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_schedules(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    db = _db(spark, tables_dir)
-    path = target or f"{scratch_dir(spark, 'replace_schedules')}/schedules"
-    stored = sinks.replace_table(spark, db.schedules, path, ["delivery_date"])
+    """Replace the schedules stored under `target`, by default a folder of the session; returns rows per date."""
+    root = target or f"{checkpoint_root(spark)}/stored-schedules"
+    stored = sinks.replace_table(spark, _db(spark, tables_dir).schedules, root, ["delivery_date"])
     return stored.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -496,6 +523,17 @@ def delete_orders(spark: SparkSession, tables_dir: str, keys: DataFrame) -> Data
     return _publish(spark, "delete_orders", {"outcome": outcome, **nxt}, "outcome")
 
 
+def delete_rows(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    """Delete the rows listed in `keys` (table_name, row_key) of any stored table with the declared actions."""
+    outcome, nxt = mutations.delete_rows(_db(spark, tables_dir), keys)
+    return _publish(spark, "delete_rows", {"outcome": outcome, **nxt}, "outcome")
+
+
+def tag_menu_allergens(spark: SparkSession, tables_dir: str, tags: DataFrame) -> DataFrame:
+    """Give dishes the allergen categories in `tags` (menu_id, category); returns the next menus table."""
+    return _publish(spark, "tag_menu_allergens", {"menus": mutations.tag_allergens(_db(spark, tables_dir).menus, tags)}, "menus")
+
+
 def set_subscription(spark: SparkSession, tables_dir: str, keys: DataFrame, status: str) -> DataFrame:
     """Give the customers listed in `keys` the subscription `status`; returns the next customers table."""
     nxt = mutations.set_subscription(_db(spark, tables_dir).customers, keys, status)

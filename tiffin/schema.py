@@ -150,6 +150,14 @@ TABLES: dict[str, Table] = {
 
 STORED_TABLES = [t for t in TABLES.values() if t.stored]
 
+# Grams per portion of a dish, kept by the kitchen beside the declared tables; not every dish has a row.
+MENU_MACROS = Table("menu_macros", (
+    Column("menu_id", LONG),
+    Column("protein_g", DEC52, nullable=True),
+    Column("fat_g", DEC52, nullable=True),
+    Column("carb_g", DEC52, nullable=True),
+))
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -180,3 +188,6 @@ RELATIONS: tuple[Relation, ...] = (
     Relation("deliveries", "courier_id", "couriers", "restrict"),
 )
 
+# Every stored table after the tables it refers to. Loads follow this order, deletes its reverse.
+PARENTS_FIRST = ("customers", "couriers", "menus", "ingredient_stock", "targets", "allergies", "recipes",
+                 "meal_orders", "schedules", "deliveries")

@@ -22,7 +22,13 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Overwrite `path` with `df` as Parquet, optionally laid out by `partition_by` columns."""
+    """Overwrite `path` with `df` as Parquet, optionally laid out by `partition_by` columns.
+
+    Rows are gathered by those columns first, so that not every task writes a file for each
+    value. Spark splits values with very many rows.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -53,11 +59,33 @@ def read_published(spark: SparkSession, run_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run_dir, name))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Empty the stored copy at `path`, reload it with `df`, and return the stored copy.
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`; none if it does not exist."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(n.removeprefix("version-")) for n in list_dirs(spark, root) if n.startswith("version-"))
 
-    The overwrite replaces every file of an earlier copy, including partitions that no
-    longer occur.
+
+def replace_table(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table stored under `root` by `df`, and return it as stored.
+
+    The rows become a new version, to which readers switch once it is complete. Nothing of
+    an earlier version is read from then on; its files stay until the owner removes them.
     """
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    number = max(_versions(spark, root), default=0) + 1
+    publish(spark, f"{root}/version-{number:06d}", {"rows": df}, {"rows": partition_by or []})
+    return read_current(spark, root)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of the table stored under `root`."""
+    for number in reversed(_versions(spark, root)):
+        if is_published(spark, f"{root}/version-{number:06d}"):
+            return read_published(spark, f"{root}/version-{number:06d}", "rows")
+    raise FileNotFoundError(f"{root} has no complete version")

@@ -34,15 +34,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of `path` (a folder, or one file) with the declared schema."""
     if not _is_dir(spark, path):
@@ -65,7 +56,7 @@ class SnapshotStore:
 
     def published(self) -> list[int]:
         ids = []
-        for name in _list_dirs(self.spark, self.root):
+        for name in sinks.list_dirs(self.spark, self.root):
             m = re.fullmatch(r"batch=(\d+)", name)
             if m and sinks.is_published(self.spark, f"{self.root}/{name}"):
                 ids.append(int(m.group(1)))
