@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.hashing import Words, mix, run_hashes, shingles, slices, text_bytes, word_bounds, words
 from tiffin.llm.sketch import Sketch, sketch
+from tiffin.llm.tables import stored
 
 WINDOW = 50
 ANCHOR = 16
@@ -115,6 +116,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     found = _windows(docs, seen, window, anchor)
     first = (found.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").drop("last"))
+    # Stored, so that the join below can broadcast it, or else split a passage that very many documents share.
+    first = stored(first, "repeated-windows")
     covered = (found.join(first, ["window", "check"]).where("doc_id > first")
                .groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
     cut = F.arrow_udf(lambda texts, starts: _without(texts, starts, window),
