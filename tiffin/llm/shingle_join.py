@@ -122,14 +122,16 @@ def spanning_links(keys: list[str], others: list[str] | None, found: Iterator[tu
 def _search(classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between similar sets of the same search group.
 
-    A large group is dealt into blocks, and each pair of blocks is searched by a task of its own.
+    A large group is dealt into blocks, and each pair of blocks is searched on its own. The
+    pairs have one key each, so that Spark does not keep all pairs of a group in one task.
     """
     blocks = classes.groupBy("search").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"))
     dealt = (classes.join(blocks.where("n > 1").drop("n"), "search")
              .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("search", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "set_key", "shingles"))
+                     "block", "set_key", "shingles")
+             .withColumn("pair", F.concat_ws("/", "search", "low", "high")))
 
     def search(group: pa.Table) -> pa.Table:
         block, key = group["block"].to_numpy(), group["set_key"].to_pylist()
@@ -144,7 +146,7 @@ def _search(classes: DataFrame, percent: int) -> DataFrame:
             links = list(spanning_links(keys, others, found))
         return pa.table({"a": pa.array([a for a, _ in links], pa.string()), "b": pa.array([b for _, b in links], pa.string())})
 
-    return dealt.groupBy("search", "low", "high").applyInArrow(search, "a string, b string")
+    return dealt.groupBy("pair").applyInArrow(search, "a string, b string")
 
 
 def near_duplicates(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -176,10 +178,15 @@ def near_duplicates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rows = keyed.select("doc_id", "row_key").join(sets.select("row_key", "n_shingles", "set_key").distinct(), "row_key", "left")
     joined = rows.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
     joined = joined.withColumn("_group", F.coalesce("root", "set_key", F.col("row_key").cast("string")))
-    smallest = joined.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_least"))
-    return (joined.join(smallest, "_group")
+    # Stored, so that the join below can broadcast it, or else split a group with very many copies.
+    smallest = stored(joined.groupBy("_group")
+                      .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_least"), F.count("*").alias("_rows"))
+                      .where("_rows > 1").drop("_rows"), "shared-groups")
+    alone = F.col("_least").isNull()
+    return (joined.join(smallest, "_group", "left")
             .select("row_key", "doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-                    F.col("_least.doc_id").alias("component_id"), (F.col("row_key") == F.col("_least.row_key")).alias("kept")))
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("_least.doc_id")).alias("component_id"),
+                    (alone | (F.col("row_key") == F.col("_least.row_key"))).alias("kept")))
 
 
 def keep_one_of_each(docs: DataFrame, size: int, percent: int) -> DataFrame:
