@@ -39,6 +39,14 @@ def test_scores_equal_plain_counting(spark, monkeypatch):
     assert ngram_scores.score(docs.limit(0)).count() == 0
 
 
+def test_runs_of_three_words_count(spark):
+    """Both texts have equally common words and pairs, but only the second stands elsewhere as a whole."""
+    texts = ["a b c", "d e f", "a b", "b c", "d e f", "e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in ngram_scores.score(docs).collect()}
+    assert abs(got[1] - got[0] - math.log(1 / (0.4 * 1 / 2))) < 1e-9
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randint(0, 400), rng.choice(["big"] * 6 + ["é", "z", "mid", None]), "x") for i in range(600)]

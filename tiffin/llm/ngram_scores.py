@@ -6,9 +6,9 @@ cost of BACKOFF. A document's own n-grams do not count for it, so copying itself
 
 Documents are dealt into chunks. Each chunk explodes into its distinct n-grams and their
 counts, packed by range of their hash. Each range is added up over all chunks, which gives
-the count table of that range, and joined back to the n-grams that every chunk sent. The
-counts return to their chunk, where the scores of the words are summed per document.
-Frequent n-grams cost one entry per chunk, however many documents have them.
+the count table of that range, and joined back to the n-grams that every chunk sent. What
+the other chunks count returns to each chunk, where the scores of the words are summed per
+document. Frequent n-grams cost one entry per chunk, however many documents have them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.hashing import Words, mix, shingles, words
 from tiffin.llm.mixing import word_count
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 CHUNK_WORDS = 1_000_000
 # What a word counts that no other document has.
@@ -44,6 +44,16 @@ def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return (keys[1:], counts[1:]) if len(keys) and keys[0] == 0 else (keys, counts)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers with the first bytes of all, then the second bytes and so on: small ones compress to little."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def word_scores(found: Words, total_words: int, order: int, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Natural logarithm of every word's score, given the corpus counts of all n-grams of the chunk."""
     size = np.diff(found.first)[found.row]
@@ -82,29 +92,29 @@ def score(docs: DataFrame, order: int = ORDER) -> DataFrame:
         at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, int)
         ends = [*at[1:], len(part)]
         return pa.table({"part": pa.array(part[at]), "chunk": pa.array(np.full(len(at), chunk["chunk"][0].as_py())),
-                         "grams": pa.array([keys[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-                         "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(at, ends)], pa.binary())})
+                         "grams": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(at, ends)], pa.binary()),
+                         "counts": pa.array([_packed(counts[a:b].astype(np.uint32)) for a, b in zip(at, ends)], pa.binary())})
 
     def add_up(part: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(g, np.uint64) for g in part["grams"].to_pylist()]
+        grams = [np.cumsum(_unpacked(g, np.uint64), dtype=np.uint64) for g in part["grams"].to_pylist()]
         keys, inverse = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in part["counts"].to_pylist()])
-        totals = np.bincount(inverse, counts, len(keys)).astype(np.int64)[inverse]
+        counts = np.concatenate([_unpacked(c, np.uint32) for c in part["counts"].to_pylist()])
+        others = np.bincount(inverse, counts, len(keys)).astype(np.int64)[inverse] - counts
         ends = np.cumsum([0, *map(len, grams)])
         return pa.table({"part": part["part"], "chunk": part["chunk"],
-                         "totals": pa.array([totals[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
+                         "others": pa.array([_packed(others[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
 
     def sum_up(chunk: pa.Table, counted: pa.Table) -> pa.Table:
         found = words(chunk["text"].combine_chunks(), lower=True)
-        keys, _ = _distinct(_grams(found, order))
-        packed = counted.sort_by("part")["totals"].to_pylist()
-        totals = np.frombuffer(b"".join(packed), np.int64)
+        keys, counts = _distinct(_grams(found, order))
+        others = [_unpacked(o, np.int64) for o in counted.sort_by("part")["others"].to_pylist()]
+        totals = counts + np.concatenate([np.zeros(0, np.int64), *others])
         scores = word_scores(found, total, order, keys, totals) if len(found.hashes) else np.zeros(0)
         return pa.table({"doc_id": chunk["doc_id"], "n_words": pa.array(np.diff(found.first).astype(np.int64)),
                          "log_score": pa.array(np.bincount(found.row, scores, len(chunk)).astype(np.float64))})
 
     exploded = dealt.groupBy("chunk").applyInArrow(explode, "part long, chunk long, grams binary, counts binary")
-    counted = exploded.groupBy("part").applyInArrow(add_up, "part long, chunk long, totals binary")
+    counted = exploded.groupBy("part").applyInArrow(add_up, "part long, chunk long, others binary")
     scored = (dealt.groupBy("chunk").cogroup(counted.groupBy("chunk"))
               .applyInArrow(sum_up, "doc_id long, n_words long, log_score double"))
     return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))

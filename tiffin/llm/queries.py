@@ -96,5 +96,5 @@ def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well the other documents' words and word pairs predict each document."""
+    """How well the other documents' runs of up to three words predict each document."""
     return ngram_scores.score(read(spark, tables_dir, "documents"))
