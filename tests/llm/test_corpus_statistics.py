@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tiffin.llm import language, ngram_scores
+from tiffin.llm import language, mixing, ngram_scores
 from tiffin.llm.mixing import mix, mixed_documents
 
 
@@ -78,6 +78,19 @@ def test_mix_meets_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_mix_has_its_proportions(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOT_WORDS", 10)
+    rows = [(i, f"{i}" + " w" * 9, "a" if i % 4 else "b") for i in range(800)]  # b is read more than twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = [(r.doc_id, r.source) for r in mixed_documents(docs).collect()]
+    copies = {r.doc_id: round(r.taken / r["size"]) for r in mix(docs).collect()}
+    assert Counter(doc_id for doc_id, _ in got) == Counter(copies)
+    share = sum(source == "b" for _, source in got) / len(got)
+    assert share > 0.6
+    stretches = [sum(source == "b" for _, source in got[i:i + 40]) for i in range(0, len(got) - 40, 10)]
+    assert all(abs(n - 40 * share) <= 4 for n in stretches), stretches
+
+
 def test_language_of_held_out_texts(spark):
     """Made-up words from the letter pairs of three invented languages."""
     rng = random.Random(8)

@@ -74,14 +74,10 @@ def schedule(plan: DataFrame, total_words: int) -> DataFrame:
     return ranked.select("number", "slot", (F.col("rank") - 1).alias("rank")).join(counts, "number")
 
 
-def mix(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """What a mix as long as all documents takes of each document.
+def _pieces(docs: DataFrame, weights: DataFrame | None) -> DataFrame:
+    """The words (`part`) that each slot takes of each document in each round through its source.
 
-    One row per document: doc_id, row_key (a hash of id and text), size in words, source,
-    source_size, target, taken (words, repeats counted) and first_slot. A null text has no
-    words, and documents without words are never taken. A null source is a source of its own.
-    The order within a source depends on the rows alone, so reruns agree. `weights` has one
-    row (source, weight) per source; without it the sources weigh 1, 2, 3 in turn.
+    Documents that no slot takes have a row too, with `part` 0.
     """
     sized = stored(docs.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("row_key"), word_count().alias("size")), "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -104,7 +100,19 @@ def mix(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     pieces = placed.withColumn("rank", F.explode_outer(blocks)).drop("slots")
     bound = lambda rank: F.floor(rank * taken_words / F.col("slots"))
     overlap = F.least("end", bound(F.col("rank") + 1)) - F.greatest("begin", bound(F.col("rank")))
-    return (pieces.join(slots, ["number", "rank"], "left").withColumn("part", F.greatest(overlap, F.lit(0)))
+    return pieces.join(slots, ["number", "rank"], "left").withColumn("part", F.greatest(overlap, F.lit(0)))
+
+
+def mix(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """What a mix as long as all documents takes of each document.
+
+    One row per document: doc_id, row_key (a hash of id and text), size in words, source,
+    source_size, target, taken (words, repeats counted) and first_slot. A null text has no
+    words, and documents without words are never taken. A null source is a source of its own.
+    The order within a source depends on the rows alone, so reruns agree. `weights` has one
+    row (source, weight) per source; without it the sources weigh 1, 2, 3 in turn.
+    """
+    return (_pieces(docs, weights)
             .withColumn("copy", F.when(F.col("size") == 0, F.monotonically_increasing_id()))
             .groupBy("number", "start", "copy", "doc_id", "row_key", "size", "source", "source_size", "target")
             .agg(F.coalesce(F.sum("part"), F.lit(0)).cast("long").alias("taken"), F.min(F.when(F.col("part") > 0, F.col("slot"))).alias("first_slot"))
@@ -115,9 +123,12 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFr
     """The documents of the mix with their columns unchanged, each as often as the mix takes it.
 
     Documents stay whole: one that the mix takes in part is in or out by the nearer whole number.
+    The rows are in the order of the mix, every copy at the first slot that takes of it, so each
+    stretch of them has nearly the target proportions.
     """
-    copies = (mix(docs, weights).where("taken > 0").groupBy(F.col("row_key").alias("_taken"))
-              .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies")).where("_copies > 0"))
+    copies = (_pieces(docs, weights).where("part > 0").groupBy("number", "start", "round", "row_key", "size")
+              .agg(F.sum("part").alias("taken"), F.min("slot").alias("slot")).where("2 * taken >= size")
+              .groupBy(F.col("row_key").alias("_taken")).agg(F.collect_list("slot").alias("_slots")))
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(copies, F.col("_row") == F.col("_taken"))
-    return (rows.dropDuplicates(["_row"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_row", "_taken", "_copies", "_copy"))
+    return (rows.dropDuplicates(["_row"]).withColumn("_slot", F.explode("_slots")).drop("_taken", "_slots")
+            .orderBy("_slot", "_row").drop("_row", "_slot"))
