@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from tiffin.llm import nearest as nearest_module
 from tiffin.llm.near_vectors import close_groups
 from tiffin.llm.nearest import nearest
 
@@ -59,3 +60,19 @@ def test_nearest_finds_most_true_neighbours(spark):
     few = data.where("vec_id < 5")
     assert nearest(few, few.where("vec_id = 0")).count() == 4
     assert nearest(data.limit(0), data.limit(0)).count() == 0
+
+
+def test_a_common_vector_is_sampled_once(spark, monkeypatch):
+    seen = []
+
+    class Watched(nearest_module.Coder):
+        def __init__(self, known, *rest):
+            seen.append(known)
+            super().__init__(known, *rest)
+
+    monkeypatch.setattr(nearest_module, "Coder", Watched)
+    rng = np.random.default_rng(5)
+    rows = [(i, np.float32(rng.standard_normal(8) if i < 60 else np.ones(8)).tolist()) for i in range(300)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    nearest(data, data.limit(1))
+    assert len(seen[0]) == 61

@@ -97,7 +97,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     vectors = vectors.where("vec_id is not null").where(usable("embedding")).select("vec_id", "embedding")
     queries = queries.where("vec_id is not null").where(usable("embedding")).select("vec_id", "embedding")
     schema = "query_id long, vec_id long, score double"
-    known = sample(vectors, "embedding", SAMPLE)
+    # Equal vectors are drawn together, so a very common one must count once.
+    known = sample(vectors.select("embedding").distinct(), "embedding", SAMPLE)
     longest = vectors.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))).first()[0]
     if longest is None or len(known) == 0:
         known, longest = np.eye(2), 1.0
