@@ -76,3 +76,18 @@ def test_a_common_vector_is_sampled_once(spark, monkeypatch):
     data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     nearest(data, data.limit(1))
     assert len(seen[0]) == 61
+
+
+def test_radius_holds_with_one_far_longer_vector():
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((1500, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[0] *= 5
+    coder = nearest_module.Coder(vectors, 5.0, 20)
+    index, asked = nearest_module.Index(coder.codes(vectors)), coder.codes(vectors, query=True)
+    hits = 0
+    for i in range(0, 1500, 10):
+        score = vectors @ vectors[i]
+        score[i] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & set(index.within(asked[i], coder.radius)))
+    assert hits >= 0.98 * 20 * 150, hits

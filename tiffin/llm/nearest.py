@@ -44,13 +44,13 @@ class Coder:
                 u, _, v = np.linalg.svd(np.sign(centred @ turn).T @ centred)
                 turn = (u @ v).T
             self.rotations.append(turn)
-        codes, tries = self.codes(known), range(0, len(known), max(1, len(known) // 200))
+        codes, asked, tries = self.codes(known), self.codes(known, query=True), range(0, len(known), max(1, len(known) // 200))
         apart = []
         for i in tries:
             score = known @ known[i]
             score[i] = -np.inf
             near = np.argsort(-score)[:min(k, len(known) - 1)]
-            apart.extend(_BITS[codes[near] ^ codes[i]].sum(axis=1))
+            apart.extend(_BITS[codes[near] ^ asked[i]].sum(axis=1))
         self.radius = int(np.quantile(apart, WITHIN_RADIUS)) if apart else 8 * codes.shape[1]
 
     def _lengthened(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
