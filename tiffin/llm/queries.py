@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm import bpe, language, main_text, mixing, near_vectors, nearest, ngram_scores, shingle_join, substrings, token_counts
-from tiffin.llm.tables import read
+from tiffin.llm import (
+    bpe,
+    centroids,
+    language,
+    main_text,
+    mixing,
+    near_vectors,
+    nearest,
+    ngram_scores,
+    sharding,
+    shingle_join,
+    substrings,
+    token_alignment,
+    token_counts,
+)
+from tiffin.llm.tables import read, stored
 
 EMAIL = r"[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def tokenizer_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts_after_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +113,34 @@ def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the other documents' runs of up to three words predict each document."""
     return ngram_scores.score(read(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary cover every document, with a digest of the groups."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_documents(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("written") == "", "").otherwise(F.sha2("written", 256))
+    counted = aligned.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links")
+    return token_alignment.with_link_counts(counted).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings with 64 components, with their inertia and a digest of each centroid."""
+    rows, found = centroids.cluster(read(spark, tables_dir, "embeddings"), width=64)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.tolist())]
+    totals = (rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+              .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row for each cluster
+              .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"))
+    return rows.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """The shard of every document by its id, its place there, and its shard if there were one more."""
+    raw = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), shards).alias("shard"), sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
+    return sharding.with_slots(stored(docs, "sharded-documents"), ["doc_id", "text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
