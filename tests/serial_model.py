@@ -72,9 +72,52 @@ def load(folder: str) -> dict:
             "couriers": sorted(set(int(c) for c in t["couriers"].courier_id))}
 
 
-def serve(folder: str, with_cap: bool = True, with_couriers: bool = True) -> tuple[dict, dict]:
-    """Returns ({request_id: (reason, delivery_date, courier_id, total_price)}, final stock)."""
+class Confirmations:
+    """Serves delivery confirmations in turn, and frees couriers without an open delivery left on a date."""
+
+    def __init__(self, tables: dict):
+        dates = {int(s.schedule_id): pd.Timestamp(s.delivery_date).date() for s in tables["schedules"].itertuples()}
+        self.rows: dict = {}
+        for d in tables["deliveries"].itertuples():
+            if int(d.schedule_id) in dates:
+                self.rows.setdefault(int(d.schedule_id), []).append([int(d.courier_id), _none(d.delivery_status) or ""])
+        self.dates = dates
+        self.waiting = sorted(tables["confirm_requests"].itertuples(), key=lambda r: (r.confirmed_at, r.request_id))
+        self.reasons: dict = {}
+
+    def serve(self, until, busy: set) -> None:
+        """Serve all confirmations up to a time."""
+        while self.waiting and (until is None or self.waiting[0].confirmed_at <= until):
+            r = self.waiting.pop(0)
+            sid = int(r.schedule_id)
+            rows, date = self.rows.get(sid), self.dates.get(sid)
+            reason = None
+            if not rows:
+                reason = "SCHEDULE_NOT_FOUND"
+            elif date > pd.Timestamp(r.confirmed_at).date():
+                reason = "FUTURE_DELIVERY"
+            elif any(status.lower() == "delivered" for _, status in rows):
+                reason = "ALREADY_DELIVERED"
+            self.reasons[int(r.request_id)] = reason
+            if reason is None:
+                couriers = {c for c, _ in rows}
+                for row in rows:
+                    row[1] = "delivered"
+                still = {c for other, found in self.rows.items() if self.dates[other] == date
+                         for c, status in found if status.lower() == "in_transit"}
+                busy -= {(date, c) for c in couriers - still}
+
+
+def serve(folder: str, with_cap: bool = True, with_couriers: bool = True, confirmed: dict | None = None) -> tuple[dict, dict]:
+    """Returns ({request_id: (reason, delivery_date, courier_id, total_price)}, final stock).
+
+    If `confirmed` is given, delivery confirmations are served in between, and their reasons
+    are put there.
+    """
     m = load(folder)
+    confirmations = None
+    if confirmed is not None:
+        confirmations = Confirmations(m["t"] | {"confirm_requests": _read(folder, "confirm_requests")})
     reqs = m["t"]["order_requests"].drop_duplicates("request_id").sort_values(["requested_at", "request_id"])
     avail = {}
     grams = {}
@@ -87,6 +130,8 @@ def serve(folder: str, with_cap: bool = True, with_couriers: bool = True) -> tup
     taken: dict = {}
     out = {}
     for r in reqs.itertuples():
+        if confirmations:
+            confirmations.serve(r.requested_at, m["busy"])
         slot = _none(r.slot)
         slot_n = slot.lower() if slot is not None and slot.lower() in CUTOFF else None
         ts = pd.Timestamp(r.requested_at)
@@ -148,4 +193,7 @@ def serve(folder: str, with_cap: bool = True, with_couriers: bool = True) -> tup
             out[int(r.request_id)] = (None, day, courier, int(menu.price) * int(portions))
         else:
             out[int(r.request_id)] = (reason, day, None, None)
+    if confirmations:
+        confirmations.serve(None, m["busy"])
+        confirmed.update(confirmations.reasons)
     return out, {sid: (qty[sid], grams[sid]) for sid in qty}

@@ -8,6 +8,7 @@ folder of the session's checkpoint root and return the main result read back fro
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tiffin.operators import (
     inventory,
     mutations,
     nutrition,
+    replay,
     reports,
     requests,
 )
@@ -111,10 +113,10 @@ def approx_daily_kcal_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _publish(spark: SparkSession, job: str, frames: dict[str, DataFrame], main: str,
-             partition_by: dict[str, list[str]] | None = None) -> DataFrame:
+             partition_by: dict[str, list[str]] | None = None, extends: dict[str, list[str]] | None = None) -> DataFrame:
     """Write `frames` as one run of `job` and return table `main` read back from it."""
     run = scratch_dir(spark, job)
-    sinks.publish(spark, run, frames, partition_by)
+    sinks.publish(spark, run, frames, partition_by, extends)
     return sinks.read_published(spark, run, main)
 
 
@@ -387,6 +389,11 @@ def approx_top_menus_per_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- admission ------------------------------------------------------------------------
 
+def _stored(tables_dir: str, names: Iterable[str]) -> dict[str, list[str]]:
+    """The stored files of tables that a job appends to."""
+    return {name: [table_path(tables_dir, name)] for name in names}
+
+
 def _admit(spark: SparkSession, tables_dir: str, run_dir: str | None) -> str:
     """The folder of a published admission run: `run_dir` if it holds one, else a new run.
 
@@ -397,9 +404,8 @@ def _admit(spark: SparkSession, tables_dir: str, run_dir: str | None) -> str:
     if not sinks.is_published(spark, run):
         db = _db(spark, tables_dir)
         res = admission.place_orders(spark, db, db.order_requests)
-        sinks.publish(spark, run, {"outcomes": res.outcomes, "meal_orders": res.meal_orders,
-                                   "schedules": res.schedules, "deliveries": res.deliveries,
-                                   "ingredient_stock": res.stock}, {"schedules": ["delivery_date"]})
+        sinks.publish(spark, run, {"outcomes": res.outcomes, **res.new_rows, "ingredient_stock": res.stock},
+                      {"schedules": ["delivery_date"]}, _stored(tables_dir, res.new_rows))
     return run
 
 
@@ -422,8 +428,18 @@ def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = _db(spark, tables_dir)
     res = admission.import_orders(spark, db, db.order_requests)
     out = res.outcomes.select("request_id", "reason", "total_price", "order_id")
-    return _publish(spark, "import_orders", {"outcomes": out, "meal_orders": res.meal_orders,
-                                              "ingredient_stock": res.stock}, "outcomes")
+    return _publish(spark, "import_orders", {"outcomes": out, **res.new_rows, "ingredient_stock": res.stock}, "outcomes",
+                    extends=_stored(tables_dir, res.new_rows))
+
+
+def replay_mixed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and delivery confirmations served on one timeline; also publishes the next tables."""
+    db = _db(spark, tables_dir)
+    res = replay.replay(spark, db, db.order_requests, db.confirm_requests)
+    appended = ["meal_orders", "schedules"]
+    return _publish(spark, "replay_mixed_history", {
+        "events": res.events, **{name: res.new_rows[name] for name in appended}, "deliveries": res.deliveries,
+        "ingredient_stock": res.stock}, "events", extends=_stored(tables_dir, appended))
 
 
 # --- confirmations --------------------------------------------------------------------
@@ -498,8 +514,8 @@ def append_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.col("requested_at").alias("ordered_at"), "total_price")
     out = rows.select("request_id", "order_id", F.col("requested_at").alias("ordered_at"),
                       F.col("slot_norm").alias("slot"), "total_price")
-    return _publish(spark, "append_orders", {"appended": out,
-                                              "meal_orders": db.meal_orders.unionByName(new_orders)}, "appended")
+    return _publish(spark, "append_orders", {"appended": out, "meal_orders": new_orders}, "appended",
+                    extends=_stored(tables_dir, ["meal_orders"]))
 
 
 def replace_schedules(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

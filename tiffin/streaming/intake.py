@@ -2,7 +2,8 @@
 
 Order intake and delivery confirmation keep the tables themselves as state: every
 micro-batch is served against the latest complete snapshot and writes the next one under
-a folder named by its batch id, together with its outcomes and the ids it served. A
+a folder named by its batch id, together with its outcomes. New orders, schedules and
+deliveries are appended: a batch writes only its own, however large the tables are. A
 snapshot counts only once its manifest is written, so a batch replayed after a stop
 finds its own snapshot and is skipped, and a stop in the middle of a batch leaves
 nothing half-visible. Progress through the source is tracked by the stream checkpoint.
@@ -24,7 +25,8 @@ from tiffin.schema import TABLES
 from tiffin.sources import sinks
 from tiffin.sources.tables import Tables, table_path
 
-ORDER_STATE = ["meal_orders", "schedules", "deliveries", "ingredient_stock"]
+# Tables to which order intake appends. It also keeps the ingredient stock, which changes as a whole.
+ORDER_STATE = ["meal_orders", "schedules", "deliveries"]
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -69,49 +71,47 @@ class SnapshotStore:
     def read(self, batch_id: int, name: str) -> DataFrame:
         return sinks.read_published(self.spark, self.batch_dir(batch_id), name)
 
-    def union_of(self, name: str) -> DataFrame | None:
-        batches = self.published()
+    def union_of(self, name: str, before: int | None = None) -> DataFrame | None:
+        """What all batches, or those before batch `before`, wrote under `name`."""
+        batches = [b for b in self.published() if before is None or b < before]
         if not batches:
             return None
         return self.spark.read.parquet(*[os.path.join(self.batch_dir(b), name) for b in batches])
 
 
-def _state_tables(store: SnapshotStore, tables_dir: str, batch_id: int, names: list[str]) -> tuple[Tables, DataFrame | None]:
-    spark = store.spark
-    db = Tables(spark, tables_dir)
-    prev = store.latest_before(batch_id)
-    if prev is None:
-        return db, None
-    return db.replace(**{n: store.read(prev, n) for n in names}), store.read(prev, "served")
+def _not_served(store: SnapshotStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The requests of a micro-batch whose ids no earlier batch has served."""
+    served = store.union_of("outcomes", before=batch_id)
+    return batch if served is None else batch.join(served.select("request_id"), "request_id", "left_anti")
 
 
 def order_intake_batch(store: SnapshotStore, tables_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Serve one micro-batch of order requests against the latest snapshot."""
+    """Serve one micro-batch of order requests against the latest snapshot.
+
+    The batch writes its own rows and the stock. Its snapshot refers to the files of earlier
+    batches and of the stored tables for the rest.
+    """
     if batch_id in store.published():
         return
-    spark = store.spark
-    db, served = _state_tables(store, tables_dir, batch_id, ORDER_STATE)
-    fresh = batch if served is None else batch.join(served, "request_id", "left_anti")
-    res = admission.place_orders(spark, db, fresh)
-    ids = res.outcomes.select("request_id")
-    served_next = ids if served is None else served.unionByName(ids)
-    sinks.publish(spark, store.batch_dir(batch_id), {
-        "outcomes": res.outcomes, "meal_orders": res.meal_orders, "schedules": res.schedules,
-        "deliveries": res.deliveries, "ingredient_stock": res.stock, "served": served_next})
+    db, before = Tables(store.spark, tables_dir), store.latest_before(batch_id)
+    files = {name: [table_path(tables_dir, name)] for name in ORDER_STATE}
+    if before is not None:
+        db = db.replace(**{name: store.read(before, name) for name in [*ORDER_STATE, "ingredient_stock"]})
+        files = {name: sinks.published_paths(store.spark, store.batch_dir(before), name) for name in ORDER_STATE}
+    res = admission.place_orders(store.spark, db, _not_served(store, batch, batch_id))
+    sinks.publish(store.spark, store.batch_dir(batch_id),
+                  {"outcomes": res.outcomes, **res.new_rows, "ingredient_stock": res.stock}, extends=files)
 
 
 def confirmation_batch(store: SnapshotStore, tables_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Serve one micro-batch of delivery confirmations against the latest deliveries snapshot."""
     if batch_id in store.published():
         return
-    spark = store.spark
-    db, served = _state_tables(store, tables_dir, batch_id, ["deliveries"])
-    fresh = batch.dropDuplicates(["request_id"])
-    fresh = fresh if served is None else fresh.join(served, "request_id", "left_anti")
-    outcomes, nxt = confirmations.confirm_deliveries(fresh, db.schedules, db.deliveries)
-    ids = outcomes.select("request_id")
-    served_next = ids if served is None else served.unionByName(ids)
-    sinks.publish(spark, store.batch_dir(batch_id), {"outcomes": outcomes, "deliveries": nxt, "served": served_next})
+    db, before = Tables(store.spark, tables_dir), store.latest_before(batch_id)
+    deliveries = db.deliveries if before is None else store.read(before, "deliveries")
+    fresh = _not_served(store, batch.dropDuplicates(["request_id"]), batch_id)
+    outcomes, nxt = confirmations.confirm_deliveries(fresh, db.schedules, deliveries)
+    sinks.publish(store.spark, store.batch_dir(batch_id), {"outcomes": outcomes, "deliveries": nxt})
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
