@@ -5,28 +5,45 @@ contains the dish's allergen category (skipped for a null category) or the dish'
 ingredient text contains the allergy name. Matching is a literal substring test, one-way,
 with no synonyms.
 
-The substring test is a theta join. It runs on the distinct lower-cased allergy names
-against the dish catalogue. Spark broadcasts the smaller side if it is small, and the few matching
-(name, dish) pairs are then equi-joined back to the allergy rows.
+Names find their dishes through an inverted index: a text can only contain a name if it
+contains the name's first three letters. So names and texts are joined on runs of three
+letters, and the substring test runs on the few pairs that meet. The (name, dish) matches are
+then equi-joined back to the allergy rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+GRAM = 3
+
+
+def _runs(text: str) -> Column:
+    """All runs of up to GRAM letters of a text, the empty one included."""
+    def of(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substring(text, start, F.lit(length)))
+
+    return F.array_distinct(F.concat(F.array(F.lit("")), *map(of, range(1, GRAM + 1))))
+
+
+def _containing(texts: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
+    """Pairs of rows whose `text` contains `part`."""
+    index = texts.withColumn("_run", F.explode(_runs(text)))
+    return (parts.withColumn("_run", F.substring(part, 1, GRAM)).join(index, "_run")
+            .where(F.col(text).contains(F.col(part))).drop("_run"))
+
+
 def name_menu_matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
     """name_l, menu_id for every distinct lower-cased allergy name and the dishes it hits."""
     names = allergies.select(F.lower("allergy_name").alias("name_l")).where(F.col("name_l").isNotNull()).distinct()
-    # Spread the names over every core: the substring test is the costly part, and
-    # adaptive execution would otherwise fold a small distinct result into one task.
-    names = names.repartition(allergies.sparkSession.sparkContext.defaultParallelism, "name_l")
-    dishes = menus.select("menu_id", F.lower("allergen_category").alias("cat_l"),
-                          F.lower("ingredients").alias("ing_l"))
-    hit = ((F.col("cat_l").isNotNull() & F.col("name_l").contains(F.col("cat_l")))
-           | F.col("ing_l").contains(F.col("name_l")))
-    return names.join(dishes, hit, "inner").select("name_l", "menu_id").distinct()
+    categories = menus.select(F.lower("allergen_category").alias("cat_l")).where(F.col("cat_l").isNotNull()).distinct()
+    by_text = _containing(menus.select("menu_id", F.lower("ingredients").alias("ing_l")), "ing_l", names, "name_l")
+    by_category = (_containing(names, "name_l", categories, "cat_l")
+                   .join(menus.select("menu_id", F.lower("allergen_category").alias("cat_l")), "cat_l"))
+    return by_text.select("name_l", "menu_id").unionByName(by_category.select("name_l", "menu_id")).distinct()
 
 
 def conflicting_allergy_rows(allergies: DataFrame, menus: DataFrame) -> DataFrame:

@@ -25,6 +25,63 @@ def daily_calories(meal_orders: DataFrame, schedules: DataFrame, menus: DataFram
             .agg(F.sum(F.col("kcal").cast("long") * F.col("portions").cast("long")).alias("kcal")))
 
 
+def stored_daily_calories(meal_orders: DataFrame, schedules: DataFrame, menus: DataFrame) -> DataFrame:
+    """`daily_calories` with `meals`, the number of meals behind each sum, so that the table can be kept up to date."""
+    return _summed(_meals(meal_orders, schedules, menus))
+
+
+def _meals(meal_orders: DataFrame, schedules: DataFrame, menus: DataFrame) -> DataFrame:
+    return (meal_orders.select("order_id", "customer_id", "menu_id", "portions")
+            .join(schedules.where(F.col("order_id").isNotNull()).select("schedule_id", "order_id", "delivery_date"), "order_id")
+            .join(menus.select("menu_id", "kcal"), "menu_id")
+            .select("order_id", "schedule_id", "menu_id", "customer_id", "delivery_date", F.col("portions").cast("long").alias("portions"),
+                    F.col("kcal").cast("long").alias("kcal"), F.lit(1).alias("sign")))
+
+
+def _summed(meals: DataFrame) -> DataFrame:
+    return meals.groupBy("customer_id", "delivery_date").agg(
+        F.sum(F.col("sign") * F.col("kcal") * F.col("portions")).alias("kcal"), F.sum("sign").alias("meals"))
+
+
+def daily_calorie_changes(stored: DataFrame, meal_orders: DataFrame, schedules: DataFrame, menus: DataFrame,
+                          deleted: DataFrame, moved: DataFrame, corrected: DataFrame) -> DataFrame:
+    """What a batch of changes does to the stored daily calories.
+
+    `meal_orders`, `schedules` and `menus` are the tables before the changes. `deleted` lists
+    order ids, `moved` schedule ids with their new `delivery_date`, `corrected` menu ids with their
+    new `kcal`. Each meal that a change touches is taken out as it was and put back as it is now;
+    all other meals stay out of the sums. One row per customer day with a touched meal:
+    customer_id, delivery_date, old_kcal and new_kcal, null where there is no such row before or
+    after, and meals, the number of meals after the changes.
+    """
+    gone = deleted.select("order_id").distinct().withColumn("_deleted", F.lit(True))
+    moves = moved.select("schedule_id", F.col("delivery_date").alias("_date"))
+    values = corrected.select("menu_id", F.col("kcal").cast("long").alias("_kcal"))
+    late = schedules.join(moves, "schedule_id", "left_semi").select("order_id").where("order_id is not null").distinct()
+    touched = (meal_orders.join(gone, "order_id", "left").join(late.withColumn("_moved", F.lit(True)), "order_id", "left")
+               .join(values.select("menu_id").withColumn("_corrected", F.lit(True)), "menu_id", "left")
+               .where(F.coalesce("_deleted", "_moved", "_corrected")).select(*meal_orders.columns))
+    before = _meals(touched, schedules, menus)
+    after = (before.join(gone, "order_id", "left_anti").join(moves, "schedule_id", "left").join(values, "menu_id", "left")
+             .withColumns({"delivery_date": F.coalesce("_date", "delivery_date"), "kcal": F.coalesce("_kcal", "kcal")}).select(*before.columns))
+    change = _summed(before.withColumn("sign", F.lit(-1)).unionByName(after)).select(
+        "customer_id", "delivery_date", F.col("kcal").alias("_more"), F.col("meals").alias("_meals"))
+    zero = F.lit(0).cast("long")
+    meals = F.coalesce("meals", zero) + F.col("_meals")
+    return change.join(stored, ["customer_id", "delivery_date"], "left").select(
+        "customer_id", "delivery_date", F.col("kcal").alias("old_kcal"),
+        F.when(meals > 0, F.coalesce("kcal", zero) + F.col("_more")).alias("new_kcal"), meals.alias("meals"))
+
+
+def apply_calorie_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored daily calories after `daily_calorie_changes`."""
+    new = changes.select("customer_id", "delivery_date", "new_kcal", F.col("meals").alias("_meals"), F.lit(True).alias("_changed"))
+    joined = stored.join(new, ["customer_id", "delivery_date"], "full_outer")
+    return (joined.withColumns({"kcal": F.when(F.col("_changed"), F.col("new_kcal")).otherwise(F.col("kcal")),
+                                "meals": F.coalesce("_meals", "meals")})
+            .where("meals > 0").select("customer_id", "delivery_date", "kcal", "meals"))
+
+
 def calorie_status(scheduled: Column, gap: Column) -> Column:
     """NO_INTAKE, DEFICIT, ON_TARGET or SURPLUS from scheduled kcal and target - scheduled."""
     return (F.when(scheduled == 0, F.lit("NO_INTAKE"))

@@ -46,7 +46,7 @@ def customer_receipts(customers: DataFrame, menus: DataFrame, meal_orders: DataF
              .join(customers.select("customer_id", "customer_name"), "customer_id", "inner")
              .join(menus.select("menu_id", "menu_name"), "menu_id", "inner")
              .select("delivery_id", "order_id", "customer_id", "customer_name", "menu_name",
-                     F.col("total_price").cast("int").alias("total_price")))
+                     F.expr("try_cast(total_price AS int)").alias("total_price")))
     refused = status.where(F.col("reason").isNotNull()).select("customer_id", "reason")
     return lines, refused
 
@@ -61,7 +61,7 @@ def premium_menu_orders(menus: DataFrame, meal_orders: DataFrame) -> tuple[DataF
     s, n = totals.select("s").scalar(), totals.select("n").scalar()
     premium = menus.where(F.col("price").cast("long") * n > s).select("menu_id").distinct()
     rows = (meal_orders.join(premium, "menu_id", "left_semi")
-            .select("order_id", "customer_id", "menu_id", F.col("total_price").cast("int").alias("total_price")))
+            .select("order_id", "customer_id", "menu_id", F.expr("try_cast(total_price AS int)").alias("total_price")))
     no_orders = (menus.select("menu_id").join(meal_orders.select("menu_id").distinct(), "menu_id", "left_anti")
                  .select("menu_id", F.lit("NO_ORDERS").alias("reason")))
     return rows, no_orders
@@ -99,7 +99,7 @@ def price_drift_audit(meal_orders: DataFrame, menus: DataFrame) -> DataFrame:
     current = F.col("price").cast("long") * F.col("portions").cast("long")
     return (j.withColumn("current_total", current)
             .where(F.col("total_price").cast("long") != F.col("current_total"))
-            .select("order_id", "menu_id", F.col("total_price").cast("int").alias("total_price"), "current_total",
+            .select("order_id", "menu_id", F.expr("try_cast(total_price AS int)").alias("total_price"), "current_total",
                     (F.col("total_price").cast("long") - F.col("current_total")).alias("diff")))
 
 
@@ -178,11 +178,20 @@ def recommend_menus(customers: DataFrame, targets: DataFrame, allergies: DataFra
 
 def recommendation_counts(customers: DataFrame, targets: DataFrame, allergies: DataFrame, menus: DataFrame,
                           daily: DataFrame, as_of: dt.date) -> DataFrame:
-    rows, _ = recommend_menus(customers, targets, allergies, menus, daily, as_of)
-    per = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_m"))
+    """How many dishes `recommend_menus` would offer each customer, without pairing customers and dishes.
+
+    All dishes that fit the kcal left, less those among them that conflict with an allergy.
+    """
     base = remaining_budget(customers, targets, daily, as_of).select("customer_id", "remaining_kcal")
-    return base.join(per, "customer_id", "left").select(
-        "customer_id", "remaining_kcal", F.coalesce("_m", F.lit(0).cast("long")).alias("menus"))
+    per_kcal = menus.groupBy(F.col("kcal").cast("long").alias("kcal")).agg(F.count(F.lit(1)).alias("n"))
+    catalogue = per_kcal.agg(F.collect_list(F.struct("kcal", "n"))).scalar()
+    fitting = F.aggregate("_catalogue", F.lit(0).cast("long"),
+                          lambda total, dish: total + F.when(dish.kcal <= F.col("remaining_kcal"), dish.n).otherwise(F.lit(0)))
+    unsafe = (allergens.allergen_conflicts(allergies, menus).join(menus.select("menu_id", "kcal"), "menu_id")
+              .join(base, "customer_id").where(F.col("kcal") <= F.col("remaining_kcal"))
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_unsafe")))
+    return base.withColumn("_catalogue", catalogue).join(unsafe, "customer_id", "left").select(
+        "customer_id", "remaining_kcal", (F.coalesce(fitting, F.lit(0)) - F.coalesce("_unsafe", F.lit(0))).alias("menus"))
 
 
 def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rows_name: str, out: str) -> DataFrame:

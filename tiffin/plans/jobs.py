@@ -20,16 +20,19 @@ from tiffin.operators import (
     calories,
     confirmations,
     dispatch,
+    forecast,
     ingest,
     integrity,
     inventory,
+    meal_plans,
     mutations,
     nutrition,
+    recall,
     replay,
     reports,
     requests,
 )
-from tiffin.functions.sizing import bucket_count
+from tiffin.functions.sizing import bucket_count, materialize
 from tiffin.schema import MENU_MACROS
 from tiffin.session import checkpoint_root, scratch_dir
 from tiffin.sources import sinks
@@ -375,6 +378,36 @@ def recommendation_counts(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return reports.recommendation_counts(db.customers, db.targets, db.allergies, db.menus, _daily(db), as_of)
 
 
+def day_meal_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = _db(spark, tables_dir)
+    return meal_plans.day_meal_plans(db.customers, db.targets, db.allergies, db.menus)
+
+
+def menu_demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 11, 24)) -> DataFrame:
+    """Expected portions of every dish on the seven days from `as_of`."""
+    db = _db(spark, tables_dir)
+    return forecast.menu_demand_forecast(db.meal_orders, db.schedules, db.menus, as_of)
+
+
+def ingredient_recall(spark: SparkSession, tables_dir: str, recalled: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Meals with a recalled ingredient (stock_id) scheduled from `first` to `last`, and what to do about each."""
+    db = _db(spark, tables_dir)
+    return recall.ingredient_recall(recalled, first, last, db.recipes, db.schedules, db.deliveries, db.menus, db.allergies)
+
+
+def refresh_daily_calories(spark: SparkSession, tables_dir: str, deleted: DataFrame, moved: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Customer days whose stored calories change with deleted orders, moved schedules and corrected dishes.
+
+    Publishes the stored table before the changes, and its next version.
+    """
+    db, run = _db(spark, tables_dir), scratch_dir(spark, "refresh_daily_calories")
+    sinks.publish(spark, f"{run}/before", {"daily_calories": calories.stored_daily_calories(db.meal_orders, db.schedules, db.menus)})
+    stored = sinks.read_published(spark, f"{run}/before", "daily_calories")
+    changes = materialize(calories.daily_calorie_changes(stored, db.meal_orders, db.schedules, db.menus, deleted, moved, corrected))
+    sinks.publish(spark, f"{run}/after", {"daily_calories": calories.apply_calorie_changes(stored, changes)})
+    return changes.where(~F.col("old_kcal").eqNullSafe(F.col("new_kcal"))).select("customer_id", "delivery_date", "old_kcal", "new_kcal")
+
+
 def approx_menu_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_menu_reach(_db(spark, tables_dir).meal_orders)
 
