@@ -109,3 +109,10 @@ def test_language_of_held_out_texts(spark):
     pages = spark.createDataFrame(hosted, "id long, text string, host string")
     got = language.identify(pages, model, F.col("text"), F.lit(None).cast("string"), F.col("host"), F.lit("org"))
     assert got.where("id = 50").first().language == "bb"
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    rows = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 34", None)], "id long, text string, lang string")
+    model = language.train(rows.select("text", F.col("lang").alias("language")))
+    got = language.identify(rows, model, F.col("text"), F.col("lang"), F.lit("host"), F.lit(None).cast("string")).collect()
+    assert {r.id: r.language for r in got} == {1: language.UNKNOWN, 2: None, 3: None}

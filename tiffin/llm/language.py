@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.tables import in_small_batches
+from tiffin.llm.tables import in_small_batches, stored
 
 UNKNOWN = "und"
 GRAM_BITS = 16
@@ -109,7 +109,7 @@ def fused(model: Model):
                 continue
             others = np.maximum(np.subtract(origin["host"], text["chances"]), 0)  # the text does not vouch for itself
             host = others + PRIOR_WEIGHT * np.array(origin["suffix"])
-            belief = np.full(len(host), (1 - DECLARED_RIGHT) / (len(host) - 1))
+            belief = np.full(len(host), (1 - DECLARED_RIGHT) / max(1, len(host) - 1))
             if said in model.languages:
                 belief[model.languages.index(said)] = DECLARED_RIGHT
             chances = _chances(text["scores"] + np.log(host) + (np.log(belief) if said in model.languages else 0))
@@ -130,6 +130,7 @@ def identify(docs: DataFrame, model: Model, text: Column, declared: Column, host
               .withColumn("_text", text_scores(model)(text)))
     hosts = (scored.where("_text is not null").groupBy("_host", "_suffix")
              .agg(F.count("*").alias("n"), *[F.sum(F.col("_text.chances")[i]).alias(f"n{i}") for i in n]))
+    hosts = stored(hosts, "hosts")  # used three times below
     # From here on there is one row per host.
     add = [F.sum(c).alias(c) for c in ("n", *(f"n{i}" for i in n))]
     overall = hosts.agg(*add).select(F.array(*[(F.col(f"n{i}") + 1) / (F.col("n") + len(n)) for i in n]).alias("_all"))
