@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.hashing import Words, mix, run_hashes, shingles, slices, text_bytes, word_bounds, words
@@ -61,6 +61,10 @@ def _anchor_hashes(window: int, anchor: int):
     return hashes
 
 
+def _row_key() -> Column:
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit((1 << 31) - 1)).cast("int")
+
+
 def _windows(docs: DataFrame, anchors_seen: Sketch, window: int, anchor: int) -> DataFrame:
     """Windows that may repeat: two hashes of their words, their document and first word."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,15 +75,16 @@ def _windows(docs: DataFrame, anchors_seen: Sketch, window: int, anchor: int) ->
                 starts, lowest = anchors(found, window, anchor)
                 starts = starts[anchors_seen.level(lowest) > 0]
                 hashes = run_hashes(found.hashes, starts, starts + window)
-                check = run_hashes(mix(found.hashes, 1), starts, starts + window) >> np.uint64(33)
+                check = run_hashes(mix(found.hashes, 1), starts, starts + window) >> np.uint64(48)
                 row = found.row[starts]
                 yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(check.astype(np.int32)),
                                        part.column("doc_id").take(pa.array(row)), part.column("row_key").take(pa.array(row)),
                                        pa.array((starts - found.first[row]).astype(np.int32))],
                                       ["window", "check", "doc_id", "row_key", "start"])
 
-    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    return keyed.mapInArrow(find, "window long, check int, doc_id long, row_key long, start int")
+    # There is a row for each window, so hashes are as short as they can be. `row_key` tells rows with the same id apart.
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), _row_key().alias("row_key"), "text")
+    return keyed.mapInArrow(find, "window long, check int, doc_id long, row_key int, start int")
 
 
 def _without(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
@@ -119,11 +124,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     # Stored, so that the join below can broadcast it, or else split a passage that very many documents share.
     first = stored(first, "repeated-windows")
     covered = (found.join(first, ["window", "check"]).where("doc_id > first")
-               .groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
+               .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
     cut = F.arrow_udf(lambda texts, starts: _without(texts, starts, window),
                       "struct<text:string,n_words:long,n_removed:long>").asNondeterministic()
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-            .join(covered, F.col("_row") == F.col("_key"), "left")
+    return (docs.withColumn("_row", _row_key())
+            .join(covered, (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_id")) & (F.col("_row") == F.col("_key")), "left")
             .withColumn("_cut", cut("text", "_starts"))
             .withColumns({name: F.col(f"_cut.{name}") for name in ("text", "n_words", "n_removed")})
-            .drop("_row", "_key", "_starts", "_cut"))
+            .drop("_row", "_id", "_key", "_starts", "_cut"))
