@@ -77,7 +77,7 @@ def test_groups_and_counts_equal_a_plain_alignment(spark, paths, plain):
 def test_characters_shared_by_tokens_are_cut_by_their_bytes(paths):
     with open(paths[0], encoding="utf-8") as left, open(paths[1], "rb") as right:
         aligner = Aligner(left.read(), right.read())
-    found = aligner.align_pieces([" 👩"])
+    found = aligner.align_pieces(["👩"])
     # One side cuts the character after three bytes, as the other does after every byte.
     assert found.a_sizes.tolist() == [1, 1] and found.b_sizes.tolist() == [4, 1]
 

@@ -24,7 +24,7 @@ from tiffin.llm.tables import stored
 WINDOW = 50
 ANCHOR = 16
 # Size of the sketch: there are about 18 times fewer anchors than words.
-SKETCH_BITS = 24
+SKETCH_BITS = 26
 NO_ID = (1 << 63) - 1
 
 
@@ -87,16 +87,19 @@ def _windows(docs: DataFrame, anchors_seen: Sketch, window: int, anchor: int) ->
     return keyed.mapInArrow(find, "window long, check int, doc_id long, row_key int, start int")
 
 
-def _without(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
-    """Each text without the words of the windows that start at `starts`, and both word counts."""
+def _without(texts: pa.Array, starts: pa.Array, copied: pa.Array, window: int) -> pa.Array:
+    """Each text without the words of the windows that start at `starts`, of all windows if it is copied, and both word counts."""
     out = []
-    for text, covered in zip(texts, starts):
+    for text, covered, whole in zip(texts, starts, copied.to_pylist()):
         raw, bounds = text_bytes(pa.array([text.as_py()], pa.string()))
         begin, end = word_bounds(raw, bounds)
-        if not covered.is_valid or not len(covered):
+        if whole:
+            at = np.arange(len(begin) - window + 1)
+        else:
+            at = np.sort(covered.values.to_numpy()) if covered.is_valid else np.zeros(0, int)
+        if not len(at):
             out.append((text.as_py(), len(begin), 0))
             continue
-        at = np.sort(covered.values.to_numpy())
         depth = np.zeros(len(begin) + 1, np.int64)
         depth[at] += 1
         depth[at + window] -= 1
@@ -110,6 +113,20 @@ def _without(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], names)
 
 
+def _with_first_copy(docs: DataFrame) -> DataFrame:
+    """Add `_copied`: whether a document with a smaller id has exactly the same text.
+
+    Such a document repeats the other from its first window to its last, so its windows need not be counted.
+    """
+    key = [F.xxhash64(F.lit(salt), "text") for salt in (1, 2)]
+    own = F.coalesce("doc_id", F.lit(NO_ID))
+    copies = (docs.where("text is not null").select(key[0].alias("_k1"), key[1].alias("_k2"), own.alias("_own"))
+              .groupBy("_k1", "_k2").agg(F.min("_own").alias("_first"), F.max("_own").alias("_last")).where("_first < _last").drop("_last"))
+    copies = stored(copies, "copied-texts")
+    return (docs.join(copies, (key[0] == F.col("_k1")) & (key[1] == F.col("_k2")), "left")
+            .withColumn("_copied", F.coalesce(own > F.col("_first"), F.lit(False))).drop("_k1", "_k2", "_first"))
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """`docs` with repeated passages cut from `text`, plus `n_words` (before) and `n_removed`.
 
@@ -117,18 +134,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     null. Rows with the same `doc_id` do not repeat each other; rows without an id count as
     the latest. Columns named `n_words` or `n_removed` are replaced.
     """
-    seen = sketch(docs.select("text"), _anchor_hashes(window, anchor), SKETCH_BITS)
-    found = _windows(docs, seen, window, anchor)
+    docs = _with_first_copy(docs)
+    alone = docs.where("not _copied")
+    seen = sketch(alone.select("text"), _anchor_hashes(window, anchor), SKETCH_BITS)
+    found = _windows(alone, seen, window, anchor)
     first = (found.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").drop("last"))
     # Stored, so that the join below can broadcast it, or else split a passage that very many documents share.
     first = stored(first, "repeated-windows")
     covered = (found.join(first, ["window", "check"]).where("doc_id > first")
                .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(F.collect_set("start").alias("_starts")))
-    cut = F.arrow_udf(lambda texts, starts: _without(texts, starts, window),
+    cut = F.arrow_udf(lambda texts, starts, copied: _without(texts, starts, copied, window),
                       "struct<text:string,n_words:long,n_removed:long>").asNondeterministic()
     return (docs.withColumn("_row", _row_key())
             .join(covered, (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_id")) & (F.col("_row") == F.col("_key")), "left")
-            .withColumn("_cut", cut("text", "_starts"))
+            .withColumn("_cut", cut("text", "_starts", "_copied"))
             .withColumns({name: F.col(f"_cut.{name}") for name in ("text", "n_words", "n_removed")})
-            .drop("_row", "_id", "_key", "_starts", "_cut"))
+            .drop("_row", "_id", "_key", "_starts", "_copied", "_cut"))

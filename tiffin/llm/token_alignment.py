@@ -30,11 +30,19 @@ from tiffin.llm.tables import in_small_batches, stored
 # No token of either vocabulary reaches over a blank that follows another character, so texts are aligned piece
 # by piece. A blank at the very end stays with the piece before it.
 _PIECE_START = re.compile(r"(?<=\S)(?= .)", re.S)
+_SPACE_AFTER_SPACE = re.compile(r"\s ")
 # Pieces that one Python worker remembers before it starts afresh, and new ones that are encoded as one text.
 KNOWN_PIECES = 400_000
 TOGETHER = 200
 
 
+def _pieces(text: str) -> list[str]:
+    """The pieces of a text, each without the blank that it starts with."""
+    if text[:1] == " " or text[-1:] == " " or _SPACE_AFTER_SPACE.search(text):
+        return [piece[1:] for piece in _PIECE_START.split(" " + text)]
+    return text.split(" ") if text else []
+
+
 def token_ends(spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The byte at which each token ends, given the bytes that its span covers and its own length.
 
@@ -109,24 +117,25 @@ class Aligner:
     def align_pieces(self, pieces: list[str]) -> Groups:
         """Groups of each piece, encoded as one text; none for a piece whose bytes a tokenizer changes.
 
-        Every piece starts with a blank, and all but the last end in another character.
+        Every piece follows a blank that belongs to it, and all but the last end in another character.
         """
-        text = "".join(pieces)
-        raw = text.encode()
-        left = self.byte_bpe.encode(text, add_special_tokens=False)
-        right = self.pieces.encode(text[1:], return_type="proto").pieces
+        text = " ".join(pieces)
+        raw = b" " + text.encode()
+        left = self.byte_bpe.encode(" " + text, add_special_tokens=False)
+        right = self.pieces.encode(text, return_type="proto").pieces
         a, b = left.ids, [p.id for p in right]
         a_bytes, b_bytes = [self.a_tokens[i] for i in a], [self.b_tokens[i] for i in b]
         if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
             return Groups.joined([self.align_pieces([p]) for p in pieces] if len(pieces) > 1 else [Groups([0], [], [], [], [])])
         first_byte = np.r_[np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw)]
-        a_ends = token_ends(first_byte[np.array(left.offsets)], np.fromiter(map(len, a_bytes), int))
+        a_spans = np.fromiter(chain.from_iterable(left.offsets), int).reshape(-1, 2)
+        a_ends = token_ends(first_byte[a_spans], np.fromiter(map(len, a_bytes), int))
         # The blank in front, which the model adds by itself, has no place in its spans.
-        spans = np.array([(p.begin, p.end) for p in right]) + 1
+        spans = np.array([p.begin for p in right] + [p.end for p in right]).reshape(2, -1).T + 1
         spans[0, 0] = 0
         b_ends = token_ends(spans, np.fromiter(map(len, b_bytes), int))
         ends, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        upto = np.searchsorted(ends, np.cumsum([len(piece.encode()) for piece in pieces]), "right")
+        upto = np.searchsorted(ends, np.cumsum([len(piece.encode()) + 1 for piece in pieces]), "right")
         return Groups(np.diff(upto, prepend=0), np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1), np.array(a), np.array(b))
 
     def align(self, texts: list[str]) -> tuple[Groups, list[str]]:
@@ -134,7 +143,7 @@ class Aligner:
 
         A text that is empty or whose bytes a tokenizer does not keep has none.
         """
-        cut = [_PIECE_START.split(" " + text) if text else [] for text in texts]
+        cut = [_pieces(text) for text in texts]
         if len(self.place) > KNOWN_PIECES:
             self.forget()
         new = list({piece for pieces in cut for piece in pieces} - self.place.keys())
