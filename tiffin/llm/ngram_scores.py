@@ -45,13 +45,15 @@ def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Integers with the first bytes of all, then the second bytes and so on: small ones compress to little."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Integers compressed with the first bytes of all, then the second bytes and so on: small ones take little."""
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    size, count = np.dtype(kind).itemsize, int.from_bytes(data[:8], "little")
+    raw = pa.decompress(data[8:], size * count, codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def word_scores(found: Words, total_words: int, order: int, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
