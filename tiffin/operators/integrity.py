@@ -80,17 +80,20 @@ def check_primary_keys(db, tables: list[str] | None = None) -> DataFrame:
 
 
 def check_foreign_keys(db) -> DataFrame:
-    """relation, child_key, missing for every non-null reference without a parent row."""
+    """relation, child_key, missing for every non-null reference without a parent row.
+
+    References to the same parent table are checked together, so each parent is read and
+    joined once, however many relations name it.
+    """
     parts = []
-    for rel in RELATIONS:
-        child_key = TABLES[rel.child].key
-        parent_key = TABLES[rel.parent].key
-        parents = db[rel.parent].select(F.col(parent_key).alias("_ref"))
-        orphans = (db[rel.child].select(F.col(child_key).alias("child_key"), F.col(rel.column).alias("_ref"))
-                   .where(F.col("_ref").isNotNull())
-                   .join(parents, "_ref", "left_anti"))
-        parts.append(orphans.select(F.lit(rel.label).alias("relation"), F.col("child_key").cast("long"),
-                                    F.col("_ref").cast("long").alias("missing")))
+    for parent in dict.fromkeys(rel.parent for rel in RELATIONS):
+        references = [db[rel.child].where(F.col(rel.column).isNotNull())
+                      .select(F.lit(rel.label).alias("relation"), F.col(TABLES[rel.child].key).cast("long").alias("child_key"),
+                              F.col(rel.column).cast("long").alias("missing"))
+                      for rel in RELATIONS if rel.parent == parent]
+        keys = db[parent].select(F.col(TABLES[parent].key).cast("long").alias("missing"))
+        parts.append(reduce(DataFrame.unionByName, references).join(keys, "missing", "left_anti")
+                     .select("relation", "child_key", "missing"))
     return reduce(DataFrame.unionByName, parts)
 
 
