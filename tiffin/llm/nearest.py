@@ -22,9 +22,10 @@ ROTATIONS = 4
 WITHIN_RADIUS = 0.99
 # Vectors in one index and queries that one task puts to it. Larger blocks move less data.
 INDEX_ROWS = 16_384
-QUERY_ROWS = 512
+QUERY_ROWS = 4096
 
-_BITS = np.array([bin(v).count("1") for v in range(256)], np.uint8)
+# In how many bits two bytes differ.
+_APART = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
 
 
 class Coder:
@@ -50,7 +51,7 @@ class Coder:
             score = known @ known[i]
             score[i] = -np.inf
             near = np.argsort(-score)[:min(k, len(known) - 1)]
-            apart.extend(_BITS[codes[near] ^ asked[i]].sum(axis=1))
+            apart.extend(np.bitwise_count(codes[near] ^ asked[i]).sum(axis=1))
         self.radius = int(np.quantile(apart, WITHIN_RADIUS)) if apart else 8 * codes.shape[1]
 
     def _lengthened(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
@@ -65,26 +66,35 @@ class Coder:
 
 
 class Index:
-    """One posting list for each value of each byte of the codes."""
+    """For each value of each byte of the codes, the rows whose byte is near it.
+
+    The rows are kept as bits, merged over all near values when a limit is first asked for, so
+    that a query reads one entry for each byte of its code.
+    """
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.order = np.argsort(codes, axis=0, kind="stable")
-        self.bounds = [np.searchsorted(codes[self.order[:, j], j], np.arange(257)) for j in range(codes.shape[1])]
+        self.words = self._as_words(codes)
+        self.near: dict[tuple[int, int], np.ndarray] = {}
+
+    @staticmethod
+    def _as_words(codes: np.ndarray) -> np.ndarray:
+        return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+    def _rows_near(self, byte: int, limit: int) -> np.ndarray:
+        if (byte, limit) not in self.near:
+            self.near[byte, limit] = np.packbits((_APART <= limit)[:, self.codes[:, byte]], axis=1)
+        return self.near[byte, limit]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code differs from `code` in at most `radius` bits."""
         per_byte, rest = divmod(radius, len(code))
-        found = np.zeros(len(self.codes), bool)
+        found = np.zeros(-(-len(self.codes) // 8), np.uint8)
         for j, value in enumerate(code):
             # Were every byte beyond its own limit, the sum would be beyond the radius.
-            limit = per_byte if j <= rest else per_byte - 1
-            for near in np.flatnonzero(_BITS[np.arange(256, dtype=np.uint8) ^ value] <= limit):
-                found[self.order[self.bounds[j][near]:self.bounds[j][near + 1], j]] = True
-            if found.all():
-                break
-        rows = np.flatnonzero(found)
-        return rows[_BITS[self.codes[rows] ^ code].sum(axis=1) <= radius]
+            found |= self._rows_near(j, per_byte if j <= rest else per_byte - 1)[value]
+        rows = np.flatnonzero(np.unpackbits(found, count=len(self.codes)))
+        return rows[np.bitwise_count(self.words[rows] ^ self._as_words(code[None])).sum(axis=1) <= radius]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -121,6 +131,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     found = found[ids[found] != query]
                     radius += 8
                 score = vectors_[found] @ vector
+                if len(found) > k:  # the k-th largest score and its ties
+                    least = np.partition(score, -k)[-k]
+                    found, score = found[score >= least], score[score >= least]
                 best = np.lexsort((ids[found], -score))[:k]
                 for column, values in zip(out, (np.full(len(best), query), ids[found][best], score[best])):
                     column.append(values)
