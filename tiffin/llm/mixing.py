@@ -54,8 +54,8 @@ def targets(sizes: DataFrame, weights: DataFrame, most_repeats: int = MOST_REPEA
             .select("source", "source_size", "target"))
 
 
-def schedule(plan: DataFrame, total_words: int) -> DataFrame:
-    """(number, rank, slots): the n-th slot of each source and how many it has; `slot` is its place in the mix."""
+def schedule(plan: DataFrame, total_words: int) -> tuple[DataFrame, DataFrame]:
+    """The place in the mix (`slot`) of the n-th slot (`rank`) of each source, and how many `slots` each has."""
     spark = plan.sparkSession
     upto = F.sum("target").over(Window.orderBy("number"))
     all_words = F.sum("target").over(Window.partitionBy())
@@ -68,10 +68,11 @@ def schedule(plan: DataFrame, total_words: int) -> DataFrame:
     drawn = (points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(cells, "cell")
              .where("point >= low and point < high").select("number", "slot"))
     # A source too small to be drawn still gets one slot, at the end.
-    drawn = drawn.union(shares.select("number", F.lit(total_words // SLOT_WORDS + 1)))
+    drawn = stored(drawn.union(shares.select("number", F.lit(total_words // SLOT_WORDS + 1))), "mix-slots")
     ranked = dense_rank_in_order(drawn.withColumn("stretch", F.floor(F.col("slot") / 65536)), ["number"], "stretch", ["slot"], "rank")
-    counts = drawn.groupBy("number").agg(F.count("*").alias("slots"))
-    return ranked.select("number", "slot", (F.col("rank") - 1).alias("rank")).join(counts, "number")
+    # Stored, so that its size is known: joined by broadcast, a large source is not gathered in one task.
+    counts = stored(drawn.groupBy("number").agg(F.count("*").alias("slots")), "mix-counts")
+    return ranked.select("number", "slot", (F.col("rank") - 1).alias("rank")), counts
 
 
 def _pieces(docs: DataFrame, weights: DataFrame | None) -> DataFrame:
@@ -84,20 +85,19 @@ def _pieces(docs: DataFrame, weights: DataFrame | None) -> DataFrame:
     plan = targets(sizes, cycled_weights(sizes) if weights is None else weights)
     plan = stored(plan.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))), "mix-plan")
     total = int(plan.agg(F.sum("source_size")).first()[0] or 0)
-    slots = schedule(plan, total)
+    slots, counts = schedule(plan, total)
     taken_words = F.round("target").cast("long")
 
     lined = (sized.withColumnRenamed("source", "_s").join(plan, F.col("_s").eqNullSafe(F.col("source"))).drop("_s")
              .withColumn("shard", F.pmod(F.col("row_key"), F.lit(SHARDS))))
     lined = exclusive_running_sum(lined, ["number"], "shard", ["row_key"], "size", "start")
     rounds = F.when((F.col("size") > 0) & (F.col("target") >= 1), F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int")))
-    counts = slots.groupBy("number").agg(F.max("slots").alias("slots"))
     placed = (lined.join(counts, "number", "left").withColumn("round", F.explode_outer(rounds))
               .withColumn("begin", F.col("start") + F.col("round") * F.col("source_size"))
               .withColumn("end", F.least(F.col("begin") + F.col("size"), taken_words)))
     block = lambda at: F.floor(F.col(at) * F.col("slots") / F.col("target"))
     blocks = F.when(F.col("begin") < F.col("end"), F.sequence(F.greatest(block("begin") - 1, F.lit(0)), F.least(block("end") + 1, F.col("slots") - 1)))
-    pieces = placed.withColumn("rank", F.explode_outer(blocks)).drop("slots")
+    pieces = placed.withColumn("rank", F.explode_outer(blocks))
     bound = lambda rank: F.floor(rank * taken_words / F.col("slots"))
     overlap = F.least("end", bound(F.col("rank") + 1)) - F.greatest("begin", bound(F.col("rank")))
     return pieces.join(slots, ["number", "rank"], "left").withColumn("part", F.greatest(overlap, F.lit(0)))
