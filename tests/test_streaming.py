@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 from tiffin.plans import jobs
+from tiffin.sources import sinks
 from tiffin.streaming import intake
 
 
@@ -93,6 +94,33 @@ def test_confirmations_stream(spark, max_files):
     assert_same_rows(streamed.collect(), jobs.confirm_deliveries(spark, d).collect(), "confirmations-split")
 
 
+def test_confirmations_survive_a_stop_at_any_point(spark, monkeypatch):
+    """The stream stops between the files of a batch, and once more after a batch is published but not recorded."""
+    d = tables_dir("sf0.001")
+    parts = _split_source(spark, d, "confirm_requests", "confirmed_at", 2)
+    src, work = tempfile.mkdtemp(prefix="tiffin-src-"), tempfile.mkdtemp(prefix="w-")
+    _stage(spark, parts, 1, src)
+
+    def stopped(spark, run_dir, frames):
+        sinks.write_table(frames["outcomes"], os.path.join(run_dir, "outcomes"))
+        raise RuntimeError("stopped before the manifest")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "publish", stopped)
+        with pytest.raises(Exception, match="stopped before the manifest"):
+            intake.stream_confirmations(spark, d, work, source=src, max_files=1)
+    intake.stream_confirmations(spark, d, work, source=src, max_files=1)
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(work, "checkpoint", "commits", name))
+    _stage(spark, parts, 2, src)
+    streamed = intake.stream_confirmations(spark, d, work, source=src, max_files=1)
+    assert_same_rows(streamed.collect(), jobs.confirm_deliveries(spark, d).collect(), "outcomes")
+    after = intake.confirmed_deliveries(spark, d, work)
+    assert_same_rows(after.collect(), jobs.deliveries_after_confirmation(spark, d).collect(), "deliveries")
+    written = spark.read.parquet(os.path.join(work, "snapshots", "batch=*", "deliveries"))
+    assert 0 < written.count() <= 2 * streamed.where("reason is null").count() < after.count()
+
+
 def test_request_validation_stream(spark):
     d = tables_dir("odd")
     parts = _split_source(spark, d, "order_requests", "requested_at", 3)

@@ -3,7 +3,8 @@
 Order intake and delivery confirmation keep the tables themselves as state: every
 micro-batch is served against the latest complete snapshot and writes the next one under
 a folder named by its batch id, together with its outcomes. New orders, schedules and
-deliveries are appended: a batch writes only its own, however large the tables are. A
+deliveries are appended, and confirmations store only the delivery rows that they change:
+a batch writes only its own rows, however large the tables are. A
 snapshot counts only once its manifest is written, so a batch replayed after a stop
 finds its own snapshot and is skipped, and a stop in the middle of a batch leaves
 nothing half-visible. Progress through the source is tracked by the stream checkpoint.
@@ -104,14 +105,29 @@ def order_intake_batch(store: SnapshotStore, tables_dir: str, batch: DataFrame,
 
 
 def confirmation_batch(store: SnapshotStore, tables_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Serve one micro-batch of delivery confirmations against the latest deliveries snapshot."""
+    """Serve one micro-batch of delivery confirmations against the deliveries that earlier batches left.
+
+    Only the schedules that the batch names are looked at, and only changed delivery rows are written.
+    """
     if batch_id in store.published():
         return
-    db, before = Tables(store.spark, tables_dir), store.latest_before(batch_id)
-    deliveries = db.deliveries if before is None else store.read(before, "deliveries")
+    db = Tables(store.spark, tables_dir)
     fresh = _not_served(store, batch.dropDuplicates(["request_id"]), batch_id)
-    outcomes, nxt = confirmations.confirm_deliveries(fresh, db.schedules, deliveries)
-    sinks.publish(store.spark, store.batch_dir(batch_id), {"outcomes": outcomes, "deliveries": nxt})
+    named = fresh.select("schedule_id").distinct()
+    deliveries = _delivered_so_far(store, db.deliveries.join(named, "schedule_id", "left_semi"), batch_id)
+    outcomes, nxt = confirmations.confirm_deliveries(fresh, db.schedules.join(named, "schedule_id", "left_semi"), deliveries)
+    changed = nxt.join(outcomes.where("reason is null"), "schedule_id", "left_semi")
+    sinks.publish(store.spark, store.batch_dir(batch_id), {"outcomes": outcomes, "deliveries": changed})
+
+
+def _delivered_so_far(store: SnapshotStore, deliveries: DataFrame, before: int | None = None) -> DataFrame:
+    outcomes = store.union_of("outcomes", before)
+    return deliveries if outcomes is None else confirmations.mark_delivered(deliveries, outcomes.where("reason is null"))
+
+
+def confirmed_deliveries(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """The whole deliveries table after all confirmations that the stream in `work_dir` has served."""
+    return _delivered_so_far(SnapshotStore(spark, f"{work_dir}/snapshots"), Tables(spark, tables_dir).deliveries)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
