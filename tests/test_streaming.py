@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 from tiffin.plans import jobs
 from tiffin.sources import sinks
-from tiffin.streaming import intake
+from tiffin.streaming import intake, schedule_state
 
 
 def _split_source(spark, folder: str, table: str, time_col: str, parts: int) -> list[str]:
@@ -121,6 +123,47 @@ def test_confirmations_survive_a_stop_at_any_point(spark, monkeypatch):
     assert 0 < written.count() <= 2 * streamed.where("reason is null").count() < after.count()
 
 
+class _State:
+    """A list held in memory in place of Spark's state store."""
+
+    def __init__(self):
+        self.rows = []
+
+    def getListState(self, name, schema):
+        return _State()
+
+    def get(self):
+        return iter(self.rows)
+
+    def appendList(self, rows):
+        self.rows += rows
+
+
+def test_a_page_of_schedules_is_served_in_order_of_time():
+    """Requests come in any order and in parts; batches and repeated schedules equal a plain loop."""
+    rnd = random.Random(5)
+    for _ in range(30):
+        stored = pd.DataFrame({"schedule_id": range(6), "due": [rnd.randrange(4) for _ in range(6)], "delivered": [i == 0 for i in range(6)]})
+        page = schedule_state.ConfirmPage()
+        page.init(_State())
+        page.handleInitialState((0,), stored, None)
+        due, done, request = dict(zip(stored.schedule_id, stored.due)), {0}, 0
+        for _ in range(3):
+            batch = pd.DataFrame([(rnd.randrange(5), request + i, rnd.randrange(8)) for i in range(12)], columns=["at", "request_id", "schedule_id"])
+            batch["day"], request = batch["at"], request + 12
+            expected = {}
+            for at, rid, schedule, day in sorted(batch.itertuples(index=False, name=None)):
+                if schedule not in due:
+                    expected[rid] = "SCHEDULE_NOT_FOUND"
+                elif due[schedule] > day:
+                    expected[rid] = "FUTURE_DELIVERY"
+                else:
+                    expected[rid] = "ALREADY_DELIVERED" if schedule in done else None
+                    done.add(schedule)
+            served = pd.concat(page.handleInputRows((0,), iter([batch[:5], batch[5:]]), None))
+            assert len(served) == 12 and dict(zip(served.request_id, served.reason.where(served.reason.notna(), None))) == expected
+
+
 def test_request_validation_stream(spark):
     d = tables_dir("odd")
     parts = _split_source(spark, d, "order_requests", "requested_at", 3)

@@ -1,15 +1,15 @@
 """Structured Streaming jobs over the request feeds.
 
-Order intake and delivery confirmation keep the tables themselves as state: every
-micro-batch is served against the latest complete snapshot and writes the next one under
-a folder named by its batch id, together with its outcomes. New orders, schedules and
-deliveries are appended, and confirmations store only the delivery rows that they change:
-a batch writes only its own rows, however large the tables are. A
-snapshot counts only once its manifest is written, so a batch replayed after a stop
-finds its own snapshot and is skipped, and a stop in the middle of a batch leaves
-nothing half-visible. Progress through the source is tracked by the stream checkpoint.
-
-Request validation keeps the ids it has already emitted in Spark's streaming state store
+Order intake keeps the tables themselves as state: every micro-batch is served against the
+latest complete snapshot and writes the next one under a folder named by its batch id,
+together with its outcomes. New orders, schedules and deliveries are appended: a batch
+writes only its own rows, however large the tables are. A snapshot counts only once its
+manifest is written, so a batch replayed after a stop finds its own snapshot and is skipped,
+and a stop in the middle of a batch leaves nothing half-visible. Progress through the source
+is tracked by the stream checkpoint.
+
+Delivery confirmations keep what is due and delivered in Spark's keyed stream state
+(`schedule_state`). Request validation keeps the ids it has already emitted in Spark's streaming state store
 (`dropDuplicates` on request_id), partitioned by id across the cluster.
 """
 
@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +27,13 @@ from tiffin.operators import admission, confirmations, ingest
 from tiffin.schema import TABLES
 from tiffin.sources import sinks
 from tiffin.sources.tables import Tables, table_path
+from tiffin.streaming import schedule_state
 
 # Tables to which order intake appends. It also keeps the ingredient stock, which changes as a whole.
 ORDER_STATE = ["meal_orders", "schedules", "deliveries"]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -104,30 +109,11 @@ def order_intake_batch(store: SnapshotStore, tables_dir: str, batch: DataFrame,
                   {"outcomes": res.outcomes, **res.new_rows, "ingredient_stock": res.stock}, extends=files)
 
 
-def confirmation_batch(store: SnapshotStore, tables_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Serve one micro-batch of delivery confirmations against the deliveries that earlier batches left.
-
-    Only the schedules that the batch names are looked at, and only changed delivery rows are written.
-    """
-    if batch_id in store.published():
-        return
-    db = Tables(store.spark, tables_dir)
-    fresh = _not_served(store, batch.dropDuplicates(["request_id"]), batch_id)
-    named = fresh.select("schedule_id").distinct()
-    deliveries = _delivered_so_far(store, db.deliveries.join(named, "schedule_id", "left_semi"), batch_id)
-    outcomes, nxt = confirmations.confirm_deliveries(fresh, db.schedules.join(named, "schedule_id", "left_semi"), deliveries)
-    changed = nxt.join(outcomes.where("reason is null"), "schedule_id", "left_semi")
-    sinks.publish(store.spark, store.batch_dir(batch_id), {"outcomes": outcomes, "deliveries": changed})
-
-
-def _delivered_so_far(store: SnapshotStore, deliveries: DataFrame, before: int | None = None) -> DataFrame:
-    outcomes = store.union_of("outcomes", before)
-    return deliveries if outcomes is None else confirmations.mark_delivered(deliveries, outcomes.where("reason is null"))
-
-
 def confirmed_deliveries(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
     """The whole deliveries table after all confirmations that the stream in `work_dir` has served."""
-    return _delivered_so_far(SnapshotStore(spark, f"{work_dir}/snapshots"), Tables(spark, tables_dir).deliveries)
+    outcomes = SnapshotStore(spark, f"{work_dir}/snapshots").union_of("outcomes")
+    deliveries = Tables(spark, tables_dir).deliveries
+    return deliveries if outcomes is None else confirmations.mark_delivered(deliveries, outcomes.where("reason is null"))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -136,6 +122,17 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside use the state store that keyed state needs; the session's own setting returns."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def stream_order_intake(spark: SparkSession, tables_dir: str, work_dir: str, source: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Order admission on the order feed read as a stream; returns every outcome so far.
@@ -152,10 +149,23 @@ def stream_order_intake(spark: SparkSession, tables_dir: str, work_dir: str, sou
 
 def stream_confirmations(spark: SparkSession, tables_dir: str, work_dir: str, source: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """Delivery confirmations read as a stream and applied to the delivery rows; returns every outcome."""
-    store = SnapshotStore(spark, f"{work_dir}/snapshots")
+    """Delivery confirmations read as a stream and applied to the delivery rows; returns every outcome.
+
+    Each batch writes its outcomes and the delivery rows that it changes.
+    """
+    store, db = SnapshotStore(spark, f"{work_dir}/snapshots"), Tables(spark, tables_dir)
     src = read_stream(spark, source or table_path(tables_dir, "confirm_requests"), "confirm_requests", max_files)
-    _run(src, lambda df, bid: confirmation_batch(store, tables_dir, df, bid), f"{work_dir}/checkpoint")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        # As in the validation of requests, a repeated batch is served again from the same state.
+        df = df.persist()
+        accepted = df.where("reason is null")
+        changed = confirmations.mark_delivered(db.deliveries.join(accepted, "schedule_id", "left_semi"), accepted)
+        sinks.publish(spark, store.batch_dir(batch_id), {"outcomes": df, "deliveries": changed})
+        df.unpersist()
+
+    with _keyed_state(spark):
+        _run(schedule_state.confirm(src, db.schedules, db.deliveries), handle, f"{work_dir}/checkpoint")
     out = store.union_of("outcomes")
     return out if out is not None else spark.createDataFrame([], "request_id long, schedule_id long, reason string")
 
