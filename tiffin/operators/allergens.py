@@ -7,8 +7,8 @@ with no synonyms.
 
 Names find their dishes through an inverted index: a text can only contain a name if it
 contains the name's first three letters. So names and texts are joined on runs of three
-letters, and the substring test runs on the few pairs that meet. The (name, dish) matches are
-then equi-joined back to the allergy rows.
+letters, and the substring test runs on the few pairs that meet. Each name's dishes are then
+joined back to the allergy rows as one list.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.sizing import bucket_count
 
 GRAM = 3
 
@@ -46,31 +47,38 @@ def name_menu_matches(allergies: DataFrame, menus: DataFrame) -> DataFrame:
     return by_text.select("name_l", "menu_id").unionByName(by_category.select("name_l", "menu_id")).distinct()
 
 
-def conflicting_allergy_rows(allergies: DataFrame, menus: DataFrame) -> DataFrame:
-    """Every allergies row paired with each dish it conflicts with (rows kept as stored)."""
-    a = allergies.withColumn("name_l", F.lower("allergy_name"))
-    return a.join(name_menu_matches(allergies, menus), "name_l", "inner").drop("name_l")
+def hits_by_customer(allergies: DataFrame, menus: DataFrame) -> DataFrame:
+    """customer_id, hits: the customer's allergy names that hit a dish, each with its `rows` and `dishes`.
 
+    Dishes stay in lists, and customers are dealt out by the number of allergy rows. A small
+    table can make very many conflicting pairs, and no task holds more than its share of them.
+    """
+    parts = bucket_count(allergies.sparkSession, allergies.count())
+    names = (allergies.select("customer_id", F.lower("allergy_name").alias("name_l")).repartition(parts, "customer_id")
+             .groupBy("customer_id", "name_l").agg(F.count(F.lit(1)).alias("rows")))
+    dishes = name_menu_matches(allergies, menus).groupBy("name_l").agg(F.collect_list(F.struct("menu_id")).getField("menu_id").alias("dishes"))
+    return (names.join(dishes, "name_l").repartition(parts, "customer_id")
+            .groupBy("customer_id").agg(F.collect_list(F.struct("rows", "dishes")).alias("hits")))
 
-def allergen_conflicts(allergies: DataFrame, menus: DataFrame) -> DataFrame:
-    """customer_id, menu_id: one row per distinct conflicting pair."""
-    return conflicting_allergy_rows(allergies, menus).select("customer_id", "menu_id").distinct()
+
+def unsafe_dishes(allergies: DataFrame, menus: DataFrame) -> DataFrame:
+    """customer_id, unsafe: the ids of all dishes that conflict with an allergy of the customer."""
+    return hits_by_customer(allergies, menus).select("customer_id", F.array_distinct(F.flatten("hits.dishes")).alias("unsafe"))
 
 
-def conflict_counts(allergies: DataFrame, menus: DataFrame, distinct_rows: bool) -> DataFrame:
-    """customer_id, menu_id, conflicts: allergy rows of the customer hitting the dish."""
-    a = allergies.distinct() if distinct_rows else allergies
-    return conflicting_allergy_rows(a, menus).groupBy("customer_id", "menu_id") \
-        .agg(F.count(F.lit(1)).alias("conflicts"))
+def allergen_conflicts(allergies: DataFrame, menus: DataFrame) -> DataFrame:
+    """customer_id, menu_id: one row per distinct conflicting pair."""
+    return unsafe_dishes(allergies, menus).select("customer_id", F.explode("unsafe").alias("menu_id"))
 
 
 def allergen_exposure_audit(meal_orders: DataFrame, allergies: DataFrame, menus: DataFrame) -> DataFrame:
     """Past orders whose dish conflicts with an allergy the customer has on record."""
-    counts = conflict_counts(allergies, menus, distinct_rows=False) \
-        .withColumnRenamed("conflicts", "matched_allergies")
+    matched = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + F.when(
+        F.array_contains(hit.dishes, F.col("menu_id")), hit.rows).otherwise(F.lit(0)))
     return (meal_orders.select("order_id", "customer_id", "menu_id", "ordered_at")
-            .join(counts, ["customer_id", "menu_id"], "inner")
-            .select("order_id", "customer_id", "menu_id", "ordered_at", "matched_allergies"))
+            .join(hits_by_customer(allergies, menus), "customer_id", "inner")
+            .select("order_id", "customer_id", "menu_id", "ordered_at", matched.alias("matched_allergies"))
+            .where(F.col("matched_allergies") > 0))
 
 
 def menu_conflict_counts(allergies: DataFrame, menus: DataFrame) -> DataFrame:
@@ -86,8 +94,7 @@ def menu_conflict_counts(allergies: DataFrame, menus: DataFrame) -> DataFrame:
 def safe_menu_counts(customers: DataFrame, allergies: DataFrame, menus: DataFrame) -> DataFrame:
     """Per customer: dishes of the catalogue free of conflicts, and the unsafe ones."""
     catalogue = menus.agg(F.count(F.lit(1))).scalar()
-    unsafe = allergen_conflicts(allergies, menus).groupBy("customer_id") \
-        .agg(F.count(F.lit(1)).alias("_unsafe"))
+    unsafe = unsafe_dishes(allergies, menus).select("customer_id", F.size("unsafe").cast("long").alias("_unsafe"))
     u = F.coalesce("_unsafe", F.lit(0).cast("long"))
     return (customers.select("customer_id")
             .join(unsafe, "customer_id", "left")
