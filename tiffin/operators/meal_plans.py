@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.sizing import materialize
-from tiffin.operators.allergens import allergen_conflicts
+from tiffin.operators.allergens import unsafe_dishes
 
 MEALS = 3
 PLANS = "array<struct<target_kcal:int,total_kcal:bigint,dishes:array<bigint>>>"
@@ -49,11 +49,6 @@ def _plans(dishes: pa.Array, targets: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("target_kcal", pa.int32()), ("total_kcal", pa.int64()), ("dishes", pa.list_(pa.int64()))])))
 
 
-def unsafe_dishes(allergies: DataFrame, menus: DataFrame) -> DataFrame:
-    """customer_id, unsafe: the sorted ids of all dishes that conflict with an allergy of the customer."""
-    return allergen_conflicts(allergies, menus).groupBy("customer_id").agg(F.array_sort(F.collect_set("menu_id")).alias("unsafe"))
-
-
 def day_meal_plans(customers: DataFrame, targets: DataFrame, allergies: DataFrame, menus: DataFrame) -> DataFrame:
     """Breakfast, lunch and dinner of every customer with a target: three different safe dishes, one portion each.
 
@@ -62,7 +57,8 @@ def day_meal_plans(customers: DataFrame, targets: DataFrame, allergies: DataFram
     """
     no_dish = F.array().cast("array<bigint>")
     wanted = (targets.select("customer_id", "target_kcal").join(customers.select("customer_id"), "customer_id", "left_semi")
-              .join(unsafe_dishes(allergies, menus), "customer_id", "left").withColumn("unsafe", F.coalesce("unsafe", no_dish)))
+              .join(unsafe_dishes(allergies, menus), "customer_id", "left")
+              .withColumn("unsafe", F.array_sort(F.array_compact(F.coalesce("unsafe", no_dish)))))
     wanted = materialize(wanted)
     catalogue = menus.agg(F.collect_list(F.struct(F.col("kcal").cast("long").alias("kcal"), "menu_id"))).scalar()
     cases = wanted.groupBy("unsafe").agg(F.collect_set("target_kcal").alias("targets"))

@@ -162,13 +162,14 @@ def recommend_menus(customers: DataFrame, targets: DataFrame, allergies: DataFra
                     daily: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     """(allergen-safe dishes whose single portion fits the kcal left on `as_of`, customers without a target).
 
-    The fit test is an inequality join against the catalogue; conflicts are then removed with
-    an anti join on (customer, dish).
+    Each customer's unsafe dishes are joined first, as one list. The inequality join against the
+    catalogue then tests both rules, so the pairs of customers and dishes are never shuffled.
     """
-    budget = remaining_budget(customers, targets, daily, as_of)
+    budget = (remaining_budget(customers, targets, daily, as_of)
+              .join(allergens.unsafe_dishes(allergies, menus), "customer_id", "left"))
     dishes = menus.select("menu_id", "menu_name", "kcal", "price")
-    pairs = budget.join(dishes, F.col("kcal").cast("long") <= F.col("remaining_kcal"), "inner")
-    safe = pairs.join(allergens.allergen_conflicts(allergies, menus), ["customer_id", "menu_id"], "left_anti")
+    unsafe = F.coalesce(F.array_contains("unsafe", F.col("menu_id")), F.lit(False))
+    safe = budget.join(dishes, (F.col("kcal").cast("long") <= F.col("remaining_kcal")) & ~unsafe, "inner")
     rows = safe.select("customer_id", "customer_name", "target_kcal", "scheduled_kcal", "remaining_kcal",
                        "menu_id", "menu_name", "kcal", "price")
     no_target = (customers.select("customer_id").join(targets.select("customer_id"), "customer_id", "left_anti")
