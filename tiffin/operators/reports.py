@@ -188,8 +188,9 @@ def recommendation_counts(customers: DataFrame, targets: DataFrame, allergies: D
     catalogue = per_kcal.agg(F.collect_list(F.struct("kcal", "n"))).scalar()
     fitting = F.aggregate("_catalogue", F.lit(0).cast("long"),
                           lambda total, dish: total + F.when(dish.kcal <= F.col("remaining_kcal"), dish.n).otherwise(F.lit(0)))
-    unsafe = (allergens.allergen_conflicts(allergies, menus).join(menus.select("menu_id", "kcal"), "menu_id")
-              .join(base, "customer_id").where(F.col("kcal") <= F.col("remaining_kcal"))
+    unsafe = (allergens.unsafe_dishes(allergies, menus).join(base, "customer_id")
+              .select("customer_id", "remaining_kcal", F.explode("unsafe").alias("menu_id"))
+              .join(menus.select("menu_id", "kcal"), "menu_id").where(F.col("kcal") <= F.col("remaining_kcal"))
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_unsafe")))
     return base.withColumn("_catalogue", catalogue).join(unsafe, "customer_id", "left").select(
         "customer_id", "remaining_kcal", (F.coalesce(fitting, F.lit(0)) - F.coalesce("_unsafe", F.lit(0))).alias("menus"))
