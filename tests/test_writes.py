@@ -15,9 +15,10 @@ from tiffin.sources.tables import Tables
 
 def test_dispatch_writes_one_schedule_and_delivery_per_dispatched_request(spark):
     d = tables_dir("sf0.001")
+    folders = checkpoint_root(spark).replace("file:", "") + "/dispatch_orders-*"
+    earlier = set(glob.glob(folders))
     out = jobs.dispatch_orders(spark, d)
-    runs = glob.glob(checkpoint_root(spark).replace("file:", "") + "/dispatch_orders-*")
-    run = max(runs, key=lambda p: len(glob.glob(p + "/*")))
+    run = max(set(glob.glob(folders)) - earlier, key=lambda p: len(glob.glob(p + "/*")))
     assert sinks.is_published(spark, run)
     sched = spark.read.parquet(run + "/new_schedules")
     deliv = spark.read.parquet(run + "/new_deliveries")
