@@ -99,3 +99,12 @@ def test_tagged_dishes_conflict_and_a_second_run_changes_nothing(spark):
     expected = [(*r[:4], "seafood" if r.menu_id == first else r.allergen_category, r.ingredients) for r in menus.collect()]
     assert_same_rows(tagged.collect(), expected)
     assert_same_rows(mutations.tag_allergens(tagged, tags).collect(), expected)
+
+
+def test_many_deleted_keys_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(mutations, "BROADCAST_KEYS", 0)
+    db = Tables(spark, tables_dir("sf0.001"))
+    keys = db.meal_orders.select(F.lit("meal_orders").alias("table_name"), F.col("order_id").alias("row_key")).where("row_key % 10 = 0")
+    mutations.delete_rows(db, keys)[1]["meal_orders"].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "_gone" in plan

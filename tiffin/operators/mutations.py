@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.sizing import exclusive_running_sum, materialize, ordered_buckets
 from tiffin.schema import PARENTS_FIRST, RELATIONS, TABLES
 
+# Stored ids take so little space that Spark would broadcast millions of deleted keys, each time through its driver.
+BROADCAST_KEYS = 100_000
+
 
 def update_rows(table: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:
     """Conditional update: assigned columns take the new value where `predicate` holds."""
@@ -68,6 +71,8 @@ def delete_rows(db, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         outcomes = result if outcomes is None else outcomes.unionByName(result)
 
         gone = result.where(F.col("outcome") == "DELETED").select(F.col("row_key").alias("_gone"))
+        if result.count() > BROADCAST_KEYS:
+            gone = gone.hint("merge")
         nxt = {name: db[name].join(gone, F.col(key) == F.col("_gone"), "left_anti")}
         for rel in relations:
             child, named = db[rel.child], F.col(rel.column) == F.col("_gone")
