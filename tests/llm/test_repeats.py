@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from tiffin.llm import shingle_join
 from tiffin.llm.components import components
-from tiffin.llm.shingle_join import keep_one_of_each, near_duplicates
+from tiffin.llm.shingle_join import keep_one_of_each, near_duplicates, part_hashes
 from tiffin.llm.substrings import remove_repeats
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -77,6 +80,30 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.limit(0), 5, 80).count() == 0
 
 
+def test_similar_sets_have_a_part_in_common():
+    rng = np.random.default_rng(4)
+    for percent in (80, 85):
+        for size in [*range(2, 40), 150, 600] * 4:
+            a = np.unique(rng.integers(1 << 61, size=size, dtype=np.uint64))
+            gone = rng.integers(0, (100 - percent) * size // 100 + 1)  # what the other set lacks; the rest may be new in it
+            new = (100 * (size - gone)) // percent - size
+            b = np.unique(np.concatenate([rng.permutation(a)[gone:], rng.integers(1 << 61, size=max(0, new), dtype=np.uint64)]))
+            shared = len(np.intersect1d(a, b))
+            assert 100 * shared >= percent * (len(a) + len(b) - shared)
+            assert len(a) == shared == len(b) or len(np.intersect1d(part_hashes(a, percent), part_hashes(b, percent)))
+
+
+def test_texts_with_few_common_words_are_not_compared(spark, monkeypatch):
+    """Every word occurs in two texts, as most do in a large corpus, but no two texts have more than one in common."""
+    searched = []
+    search = shingle_join._search
+    monkeypatch.setattr(shingle_join, "_search", lambda classes, percent: searched.append(classes.count()) or search(classes, percent))
+    texts = [" ".join(f"{min(i, j)}-{max(i, j)}" for j in range(151) if j != i) for i in range(151)]
+    docs = spark.createDataFrame([*enumerate(texts), (151, texts[7] + " end")], "doc_id long, text string")
+    assert near_duplicates(docs, 1, 85).where("kept").count() == 151
+    assert searched == [2]
+
+
 def test_removed_passages_equal_a_plain_search(spark):
     rows = corpus(3, 160)
     first: dict = {}
